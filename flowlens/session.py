@@ -27,7 +27,7 @@ def build_session(master: str | None = None, app_name: str = "flowlens",
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if master and master.startswith("local"):
         builder = builder.config("spark.driver.memory", "8g")
     if shuffle_partitions:
