@@ -17,11 +17,13 @@ from flowlens.schemas import FEATURES
 
 NON_FINITE_MARK = "\u0000"
 _BARE_NON_FINITE = r"([:\[,]\s*)(-?Infinity|NaN)(?=\s*[,}\]])"
+# The marker as a JSON escape inside a regex replacement (a backslash is doubled there).
+_ESCAPED_MARK = "\\\\u0000"
 
 
 def parse_payload(text: Column) -> Column:
     """VARIANT of a JSON text, tolerating bare NaN and Infinity literals; null when malformed."""
-    quoted = F.regexp_replace(text, _BARE_NON_FINITE, f'$1"{NON_FINITE_MARK}$2"')
+    quoted = F.regexp_replace(text, _BARE_NON_FINITE, '$1"' + _ESCAPED_MARK + '$2"')
     return F.try_parse_json(quoted)
 
 

@@ -2,8 +2,9 @@
 
 Each screen reads every column in one pass: distinct counts through one long
 grouped aggregate, duplicate columns through per-column hash fingerprints
-confirmed by null-safe equality, correlations through one aggregate of
-pairwise covariances.  Only per-column statistics reach the driver.
+confirmed by null-safe equality, correlations through one MLlib aggregate over
+an assembled vector.  Only per-column statistics and the k x k correlation
+matrix reach the driver.
 """
 
 from __future__ import annotations
@@ -80,25 +81,35 @@ def median_filled(table: DataFrame, features: list[str]) -> tuple[DataFrame, dic
 
 
 def correlated_pairs(table: DataFrame, threshold: float = 0.95, features: list[str] | None = None) -> DataFrame:
-    """Pairs of non-constant features with |Pearson r| >= threshold after median filling."""
+    """Pairs of non-constant features with |Pearson r| >= threshold after median filling.
+
+    The correlation matrix comes from one MLlib aggregate over an assembled
+    vector; only the k x k matrix reaches the driver.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
     features = features or feature_names(table)
     const = {r["column_name"] for r in constant_columns(table, features).where("constant").collect()}
     feats = [c for c in features if c not in const]
+    spark = table.sparkSession
+    schema = "feature_a string, feature_b string, r double"
+    if len(feats) < 2:
+        return spark.createDataFrame([], schema)
     filled, _ = median_filled(table, feats)
-    aggs = [F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(feats)]
-    pairs = [(a, b) for a in range(len(feats)) for b in range(a + 1, len(feats))]
-    aggs += [F.covar_pop(feats[a], feats[b]).alias(f"c{k}") for k, (a, b) in enumerate(pairs)]
-    row = filled.agg(*aggs).first() if feats else None
+    spread = filled.agg(*[F.stddev_pop(c).alias(c) for c in feats]).first()
+    varying = [c for c in feats if spread[c]]
+    if len(varying) < 2:
+        return spark.createDataFrame([], schema)
+    vectors = VectorAssembler(inputCols=varying, outputCol="_v").transform(filled.select(*varying)).select("_v")
+    matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
     out = []
-    for k, (a, b) in enumerate(pairs):
-        sa, sb = row[f"s{a}"], row[f"s{b}"]
-        if not sa or not sb:
-            continue
-        r = row[f"c{k}"] / (sa * sb)
-        r = max(-1.0, min(1.0, r))
-        if abs(r) >= threshold:
-            out.append((feats[a], feats[b], float(r)))
-    return table.sparkSession.createDataFrame(out, "feature_a string, feature_b string, r double")
+    for a in range(len(varying)):
+        for b in range(a + 1, len(varying)):
+            r = float(matrix[a][b])
+            if math.isfinite(r) and abs(r) >= threshold:
+                out.append((varying[a], varying[b], max(-1.0, min(1.0, r))))
+    return spark.createDataFrame(out, schema)
 
 
 @dataclass
