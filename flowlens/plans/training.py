@@ -282,3 +282,50 @@ def model_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Metadata of the cross-validated bundle, read back after saving."""
     result = run_cv_protocol(_training(spark, root), scratch_path(spark, "train-cv"))
     return Bundle.load(result.bundle_path).metadata(spark)
+
+
+def attack_type_table(records: DataFrame) -> DataFrame:
+    """Numeric features of labelled flow rows with the trimmed, lower-cased attack type and a row id."""
+    from flowlens.functions.text import strip_ws
+    labelled = clean.coerce_numeric(clean.drop_identifiers(records.where(F.col("label").isNotNull())),
+                                    keep=("label",))
+    kept, _ = clean.drop_empty_columns(labelled, keep=("label",))
+    feats = [c for c in kept.columns if c != "label"]
+    return kept.select(F.xxhash64(*feats, "label").alias("row_id"), *feats,
+                       F.lower(strip_ws(F.col("label"))).alias("attack_type"))
+
+
+def train_attack_types_table(records: DataFrame, seed: int = SEED, max_iter: int = 10) -> DataFrame:
+    """Per attack type: test support, precision, recall and F1 of a one-vs-rest boosted-tree model."""
+    from pyspark.ml.classification import GBTClassifier, OneVsRest
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+
+    table = attack_type_table(records)
+    indexer = StringIndexer(inputCol="attack_type", outputCol="label", stringOrderType="alphabetAsc").fit(table)
+    indexed = indexer.transform(table).withColumn("label", F.col("label").cast("int"))
+    prepared = split_and_prepare(indexed.drop("attack_type"), seed)
+    feats = prepared.preprocessor.kept_columns
+    assembler = VectorAssembler(inputCols=feats, outputCol="_features")
+    gbt = GBTClassifier(featuresCol="_features", maxIter=max_iter, maxDepth=4, seed=seed)
+    ovr = OneVsRest(classifier=gbt, featuresCol="_features", labelCol="label", parallelism=8)
+    train = assembler.transform(prepared.train).withColumn("label", F.col("label").cast("double")).cache()
+    fitted = ovr.fit(train)
+    scored = fitted.transform(assembler.transform(prepared.test))
+    names = indexer.labels
+    counts = scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n")).collect()
+    rows = []
+    for k, name in enumerate(names):
+        tp = sum(r["n"] for r in counts if r["label"] == k and r["prediction"] == k)
+        fn = sum(r["n"] for r in counts if r["label"] == k and r["prediction"] != k)
+        fp = sum(r["n"] for r in counts if r["label"] != k and r["prediction"] == k)
+        precision = tp / (tp + fp) if tp + fp else 0.0
+        recall = tp / (tp + fn) if tp + fn else 0.0
+        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+        rows.append((name, tp + fn, precision, recall, f1))
+    return records.sparkSession.createDataFrame(
+        rows, "attack_type string, support bigint, precision double, recall double, f1 double")
+
+
+def train_attack_types(spark: SparkSession, root: str) -> DataFrame:
+    """Multi-class detector naming the attack type, trained on the labelled flow records."""
+    return train_attack_types_table(read_table(spark, root, "flow_records"))
