@@ -41,7 +41,7 @@ def _median_from_sorted(values: list[float], r1: int, r2: int) -> float:
     return (values[r1] + values[r2]) / 2.0
 
 
-def exact_medians(df: DataFrame, columns: list[str], collect_limit: int = 200_000,
+def exact_medians(df: DataFrame, columns: list[str], collect_limit: int = 2_000_000,
                   bins: int = 128, accuracy: int = 10_000) -> dict[str, float | None]:
     """Exact interpolated median of the non-null values of each column (None when empty).
 
@@ -75,12 +75,9 @@ def exact_medians(df: DataFrame, columns: list[str], collect_limit: int = 200_00
                     break
                 chosen[i] = s
                 budget += s["size"]
-            rows = long.where(_window_condition({i: (s["lo"], s["hi"]) for i, s in chosen.items()})).collect()
-            values: dict[int, list[float]] = {i: [] for i in chosen}
-            for r in rows:
-                values[r["i"]].append(r["v"])
+            window = long.where(_window_condition({i: (s["lo"], s["hi"]) for i, s in chosen.items()})).toPandas()
             for i, s in chosen.items():
-                vals = sorted(values[i])
+                vals = window.loc[window["i"] == i, "v"].sort_values().tolist()
                 result[columns[i]] = _median_from_sorted(vals, s["r1"] - s["below"], s["r2"] - s["below"])
                 del state[i]
             continue

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.ip import let
 from flowlens.functions.text import strip_ws
 
 DEFAULT_ALERT_MESSAGE = "DDoS traffic detected by ML classifier."
@@ -66,36 +67,53 @@ def read_number(value: Column, kind: Column) -> Column:
              .when((kind == "string") & text.rlike(NUMBER_TEXT), text.try_cast("double")))
 
 
-def _optional(df: DataFrame, key: str, reader, sql_type: str | None = None) -> DataFrame:
-    v, k = F.col(f"_v_{key}"), F.col(f"_k_{key}")
-    df = df.withColumn(f"_v_{key}", json_field(F.col("_doc"), key))
-    df = df.withColumn(f"_k_{key}", json_kind(v))
-    value = reader(v, k, sql_type) if sql_type else reader(v, k)
-    df = df.withColumn(key, value)
-    bad = ~k.isin("absent", "null") & F.col(key).isNull()
-    return df.withColumn(f"_bad_{key}", bad)
+OPTIONAL_READERS = (("source_port", "int"), ("destination_port", "int"), ("packet_count", "bigint"),
+                    ("flow_duration", None), ("confidence", None))
+
+
+def _field_reading(doc: Column, key: str, sql_type: str | None) -> Column:
+    """struct(kind, value) of one top-level key, the value read as integer or number."""
+    def with_value(v: Column) -> Column:
+        kind = json_kind(v)
+        value = read_integer(v, kind, sql_type) if sql_type else read_number(v, kind)
+        return F.struct(kind.alias("kind"), value.alias("value"))
+    return let(json_field(doc, key), with_value)
+
+
+def _text_reading(doc: Column, key: str) -> Column:
+    def with_value(v: Column) -> Column:
+        return F.struct(json_kind(v).alias("kind"), _as_text(v).alias("value"))
+    return let(json_field(doc, key), with_value)
+
+
+def _parsed_record(body: Column) -> Column:
+    """One struct per post: object test, required texts, optional readings and the reject reason."""
+    def with_doc(doc: Column) -> Column:
+        is_obj = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+        texts = {k: _text_reading(doc, k) for k in REQUIRED_RECORD_KEYS + ("protocol",)}
+        numbers = {k: _field_reading(doc, k, t) for k, t in OPTIONAL_READERS}
+        fields = F.struct(is_obj.alias("is_obj"), *[c.alias(k) for k, c in texts.items()],
+                          *[c.alias(k) for k, c in numbers.items()])
+
+        def with_fields(f: Column) -> Column:
+            missing = [F.when(f[k]["kind"].isin("absent", "null"), F.lit(f"missing {k}")) for k in REQUIRED_RECORD_KEYS]
+            unreadable = [F.when(~f[k]["kind"].isin("absent", "null") & f[k]["value"].isNull(),
+                                 F.lit(f"unreadable {k}")) for k, _ in OPTIONAL_READERS]
+            reason = F.when(~f["is_obj"], F.lit("not a JSON object")).otherwise(F.coalesce(*missing, *unreadable))
+            protocol = F.when(f["protocol"]["kind"].isin("absent", "null"), F.lit("TCP")).otherwise(f["protocol"]["value"])
+            return F.struct(reason.alias("reason"), *[f[k]["value"].alias(k) for k in REQUIRED_RECORD_KEYS],
+                            protocol.alias("protocol"), *[f[k]["value"].alias(k) for k, _ in OPTIONAL_READERS])
+
+        return let(fields, with_fields)
+
+    return let(F.try_parse_json(body), with_doc)
 
 
 def parse_records(posts: DataFrame, body_col: str = "body") -> DataFrame:
     """Parse posted monitoring records; adds typed fields and a ``reason`` (null when accepted)."""
-    df = posts.withColumn("_doc", F.try_parse_json(F.col(body_col)))
-    df = df.withColumn("_is_obj", F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False)))
-    for key in REQUIRED_RECORD_KEYS + ("protocol",):
-        df = df.withColumn(f"_k_{key}", json_kind(json_field(F.col("_doc"), key)))
-        df = df.withColumn(key, _as_text(json_field(F.col("_doc"), key)))
-    df = _optional(df, "source_port", read_integer, "int")
-    df = _optional(df, "destination_port", read_integer, "int")
-    df = _optional(df, "packet_count", read_integer, "bigint")
-    df = _optional(df, "flow_duration", read_number)
-    df = _optional(df, "confidence", read_number)
-    missing = [F.when(F.col(f"_k_{k}").isin("absent", "null"), F.lit(f"missing {k}")) for k in REQUIRED_RECORD_KEYS]
-    unreadable = [F.when(F.col(f"_bad_{k}"), F.lit(f"unreadable {k}"))
-                  for k in ("source_port", "destination_port", "packet_count", "flow_duration", "confidence")]
-    reason = F.when(~F.col("_is_obj"), F.lit("not a JSON object")).otherwise(F.coalesce(*missing, *unreadable))
-    df = df.withColumn("reason", reason)
-    df = df.withColumn("protocol", F.when(F.col("_k_protocol").isin("absent", "null"), F.lit("TCP"))
-                       .otherwise(F.col("protocol")))
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
+    names = ["reason", *REQUIRED_RECORD_KEYS, "protocol", *[k for k, _ in OPTIONAL_READERS]]
+    df = posts.withColumn("_rec", _parsed_record(F.col(body_col)))
+    return df.select(*posts.columns, *[F.col(f"_rec.{n}").alias(n) for n in names])
 
 
 def ingest_records(posts: DataFrame) -> tuple[DataFrame, DataFrame]:

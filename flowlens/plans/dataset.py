@@ -129,12 +129,13 @@ def prepare_records(records: DataFrame, cap: int = SAMPLE_CAP, seed: int = SEED,
 
     binarize -> drop identifiers -> balanced sample -> coerce -> drop empty
     columns -> median fill -> seeded shuffle.  The sample is checkpointed once so
-    every later statistic reads the same rows.
+    every later statistic reads the same rows, and the coerced sample once more so
+    the text parsing runs a single time.
     """
     spark = records.sparkSession
     binarized = clean.binarize_label(records)
     sample = clean.balanced_sample(clean.drop_identifiers(binarized), cap=cap, seed=seed).checkpoint(eager=True)
-    coerced = clean.coerce_numeric(sample)
+    coerced = clean.coerce_numeric(sample).checkpoint(eager=True)
     infinite = clean.infinite_cells(sample).first()["infinite_cells"]
     kept, dropped = clean.drop_empty_columns(coerced)
     fill = clean.impute_median(kept, exact=exact_median)
