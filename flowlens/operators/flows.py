@@ -109,16 +109,19 @@ def prepare_packets(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROW
     keyed = key_packets(packets)
     chunked = keyed.withColumn("chunk", chunk_column(keyed, rows_per_chunk))
     seg = assign_segments(chunked, idle_timeout_s)
+    # Exact copies share seq and ts; one row identity orders them the same way in the
+    # flow window and the direction window, so each copy gets both of its gaps.
+    seg = seg.withColumn("_copy", F.monotonically_increasing_id())
     part = UNIT + ["chunk"]
-    w = Window.partitionBy(*part).orderBy("seq", "ts_us")
+    w = Window.partitionBy(*part).orderBy("seq", "ts_us", "_copy")
     opening = F.col("is_synack") & (F.col("seq") == F.first("seq").over(w))
     side = F.when(F.col("same_ends"), ~opening).otherwise(F.col("sender_is_a"))
     df = seg.withColumn("side", side).withColumn("_prev", F.lag("ts_us").over(w))
-    wd = Window.partitionBy(*part, "side").orderBy("seq", "ts_us")
+    wd = Window.partitionBy(*part, "side").orderBy("seq", "ts_us", "_copy")
     df = df.withColumn("_prev_dir", F.lag("ts_us").over(wd))
     return (df.withColumn("flow_gap", _gap(F.col("ts_us"), F.col("_prev")))
               .withColumn("dir_gap", _gap(F.col("ts_us"), F.col("_prev_dir")))
-              .drop("_prev", "_prev_dir"))
+              .drop("_prev", "_prev_dir", "_copy"))
 
 
 def _side_aggs(prefix: str, flag: bool) -> list[Column]:

@@ -19,7 +19,12 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
+def _is_number(s: pd.Series) -> bool:
+    return pd.api.types.is_numeric_dtype(s) and not pd.api.types.is_bool_dtype(s)
+
+
+def _normalise(df: pd.DataFrame, floats: set[str]) -> pd.DataFrame:
+    """Comparable dtypes: UTC-naive microsecond times, exact integers, doubles, objects."""
     out = df.copy()
     for c in out.columns:
         s = out[c]
@@ -27,8 +32,10 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
-        elif pd.api.types.is_numeric_dtype(s) and not pd.api.types.is_bool_dtype(s):
+        elif _is_number(s) and c in floats:
             out[c] = s.astype("float64")
+        elif _is_number(s):
+            out[c] = s.astype("Int64")
         else:
             out[c] = s.astype(object).where(s.notna(), None)
     return out
@@ -37,12 +44,14 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
-    a, e = _normalise(actual), _normalise(expected)
+    floats = {c for c in actual.columns
+              if pd.api.types.is_float_dtype(actual[c]) or pd.api.types.is_float_dtype(expected[c])}
+    a, e = _normalise(actual, floats), _normalise(expected, floats)
     keys = list(a.columns)
     a = a.sort_values(keys, na_position="first", kind="stable").reset_index(drop=True)
     e = e.sort_values(keys, na_position="first", kind="stable").reset_index(drop=True)
     for c in keys:
-        if a[c].dtype == "float64":
+        if c in floats and a[c].dtype == "float64":
             x, y = a[c].to_numpy(), e[c].to_numpy()
             both_nan = np.isnan(x) & np.isnan(y)
             close = np.isclose(x, y, rtol=rel, atol=1e-9) | both_nan
