@@ -6,7 +6,7 @@ aggregation task, which does not survive high-cardinality columns at scale.
 round computes approximate quantile cut points inside the window, counts values
 per bin (a grouped aggregate over at most ``bins`` rows per column), and keeps
 only the bin that holds the middle rank.  Once a window holds few enough values,
-they are collected and the median is read exactly.  The driver only ever sees
+they are collected and the median is read exactly.  The Spark driver only ever sees
 cut points, bin counts and at most ``collect_limit`` values.
 
 :func:`positions` gives every row its 0-based place in a seeded random order,

@@ -4,7 +4,7 @@ Each screen reads every column in one pass: distinct counts through one long
 grouped aggregate, duplicate columns through per-column hash fingerprints
 confirmed by null-safe equality, correlations through one MLlib aggregate over
 an assembled vector.  Only per-column statistics and the k x k correlation
-matrix reach the driver.
+matrix reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def correlated_pairs(table: DataFrame, threshold: float = 0.95, features: list[s
     """Pairs of non-constant features with |Pearson r| >= threshold after median filling.
 
     The correlation matrix comes from one MLlib aggregate over an assembled
-    vector; only the k x k matrix reaches the driver.
+    vector; only the k x k matrix reaches the Spark driver.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation

@@ -14,7 +14,8 @@ from flowlens.operators.models import CONFIGS, SEED, Bundle, Comparison
 from flowlens.session import scratch_path
 from flowlens.sources.tables import read_table
 
-PUBLISHED_BEST = ("random_forest/top20", 0.999800, 0.999700)
+# Best model of the earlier training run that new runs are compared with: name, F1, recall.
+EARLIER_RUN_BEST = ("random_forest/top20", 0.999800, 0.999700)
 
 
 def _training(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +140,7 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 def compare_runs(spark: SparkSession, root: str) -> DataFrame:
     best = select_best_model(spark, root).where(F.col("criterion") == "overall").first()
     new = (f"{best['model']}/{best['feature_set']}", best["f1"], best["recall"])
-    return models.compare_runs(PUBLISHED_BEST, new, spark)
+    return models.compare_runs(EARLIER_RUN_BEST, new, spark)
 
 
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
