@@ -167,3 +167,13 @@ def test_one_exchange_for_flow_features(spark):
     plan = ops.flow_features(normalize_packets(packets), subnets)._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in plan
     assert plan.count("Exchange hashpartitioning(protocol") >= 1
+
+
+def test_inbound_prefilter_keeps_every_inbound_flow(spark):
+    packets, subnets = _load(spark, "odd")
+    norm = normalize_packets(packets)
+    fast = ops.inbound_flow_features(norm, subnets).toPandas().sort_values("flow_id").reset_index(drop=True)
+    full = (ops.flows_with_features(norm, subnets).where(F.col("inbound") == 1.0)
+            .select(*fast.columns).toPandas().sort_values("flow_id").reset_index(drop=True))
+    assert len(fast) > 0
+    pd.testing.assert_frame_equal(fast, full, check_dtype=False)
