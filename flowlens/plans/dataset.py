@@ -85,7 +85,7 @@ def drop_empty_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _coerced_kept(spark: SparkSession, root: str) -> DataFrame:
-    coerced = clean.coerce_numeric(clean.drop_identifiers(_records(spark, root)))
+    coerced = clean.coerce_numeric(clean.drop_identifiers(_records(spark, root))).checkpoint(eager=True)
     kept, _ = clean.drop_empty_columns(coerced)
     return kept
 
