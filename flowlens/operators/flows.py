@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.numeric import finite_or_zero
-from flowlens.operators.inbound import either_end_monitored, tag_inbound
+from flowlens.operators.inbound import either_end_monitored, literal_networks, tag_inbound
 from flowlens.schemas import ACK, FEATURE_COLUMNS, FIN, PSH, RST, SYN, URG
 
 KEY = ["protocol", "a_ip", "a_port", "b_ip", "b_port"]
@@ -316,9 +316,9 @@ def _feature_columns(f: DataFrame) -> list[Column]:
 
 def flows_with_features(packets: DataFrame, subnets: DataFrame,
                         rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
-                        idle_timeout_s: float | None = None) -> DataFrame:
+                        idle_timeout_s: float | None = None, networks: list | None = None) -> DataFrame:
     """Counters and the 20 features per flow unit, with endpoints and packet_count."""
-    f = tag_inbound(oriented_flows(packets, rows_per_chunk, idle_timeout_s), subnets, "dst_ip")
+    f = tag_inbound(oriented_flows(packets, rows_per_chunk, idle_timeout_s), subnets, "dst_ip", networks=networks)
     return f.select(
         "flow_id", "src_ip", "dst_ip", "src_port", "dst_port", "protocol", "segment",
         F.timestamp_micros(F.col("start_us")).alias("start_ts"),
@@ -343,8 +343,9 @@ def inbound_flow_features(packets: DataFrame, subnets: DataFrame,
     has one of them in a monitored subnet, so packets whose endpoints are both
     outside are dropped before the shuffle; only candidate flows are assembled.
     """
-    candidates = either_end_monitored(packets, subnets, "src_ip", "dst_ip")
-    f = flows_with_features(candidates, subnets, rows_per_chunk)
+    nets = literal_networks(subnets)
+    candidates = either_end_monitored(packets, subnets, "src_ip", "dst_ip", networks=nets)
+    f = flows_with_features(candidates, subnets, rows_per_chunk, networks=nets)
     return (f.where(F.col("inbound") == 1.0)
              .select("flow_id", "src_ip", "dst_ip", "src_port", "dst_port", "protocol",
                      "packet_count", *FEATURE_COLUMNS))
