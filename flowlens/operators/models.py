@@ -226,11 +226,12 @@ class Bundle:
     recall: float
 
     def save(self, path: str) -> None:
+        """Write the model and its metadata under ``path``; an existing bundle there is an error."""
         spark = SparkSession.getActiveSession()
-        self.model.write().overwrite().save(f"{path}/model")
+        self.model.write().save(f"{path}/model")
         meta = json.dumps({"model": self.name, "feature_set": self.feature_set, "feature_order": self.feature_order,
                            "preprocessor": self.preprocessor.to_json(), "f1": self.f1, "recall": self.recall})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("errorifexists").text(f"{path}/metadata")
 
     @classmethod
     def load(cls, path: str, require_features: list[str] | None = None) -> Bundle:

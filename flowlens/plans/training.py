@@ -172,9 +172,9 @@ def feature_selection_report(spark: SparkSession, root: str, out: str | None = N
     """The selection job: screens and ranking over all rows; writes the importance table and top-20 list."""
     report, pairs = selection_report(_training(spark, root))
     out = out or scratch_path(spark, "feature-selection")
-    report.write.mode("overwrite").option("header", True).csv(f"{out}/importance")
-    report.where("in_top20").orderBy("rank").select("column_name").write.mode("overwrite").text(f"{out}/top20")
-    pairs.write.mode("overwrite").option("header", True).csv(f"{out}/correlated_pairs")
+    report.write.mode("errorifexists").option("header", True).csv(f"{out}/importance")
+    report.where("in_top20").orderBy("rank").select("column_name").write.mode("errorifexists").text(f"{out}/top20")
+    pairs.write.mode("errorifexists").option("header", True).csv(f"{out}/correlated_pairs")
     return report
 
 
@@ -199,8 +199,8 @@ def _save(spark: SparkSession, comparison: Comparison, chosen: tuple[str, str],
     bundle = Bundle(comparison.models[chosen], chosen[1], chosen[0], features, prepared.preprocessor,
                     row["f1"], row["recall"])
     bundle.save(f"{out}/bundle")
-    comparison.metrics.write.mode("overwrite").option("header", True).csv(f"{out}/comparison")
-    ranking.write.mode("overwrite").option("header", True).csv(f"{out}/importance")
+    comparison.metrics.write.mode("errorifexists").option("header", True).csv(f"{out}/comparison")
+    ranking.write.mode("errorifexists").option("header", True).csv(f"{out}/importance")
     return bundle
 
 
@@ -214,7 +214,7 @@ def run_dedup_protocol(table: DataFrame, out: str, seed: int = SEED) -> Protocol
     best = models.select_best_model(comparison.metrics).where(F.col("criterion") == "overall").first()
     chosen = (best["feature_set"], best["model"])
     bundle = _save(spark, comparison, chosen, prepared, ranking, out)
-    clean.dedup_counts(table, deduped).write.mode("overwrite").option("header", True).csv(f"{out}/dedup_counts")
+    clean.dedup_counts(table, deduped).write.mode("errorifexists").option("header", True).csv(f"{out}/dedup_counts")
     return ProtocolResult(_with_selected(comparison.metrics, chosen), f"{out}/bundle", bundle)
 
 
@@ -238,7 +238,7 @@ def run_baseline_protocol(table: DataFrame, out: str, seed: int = SEED) -> Proto
     best = models.select_best_model(comparison.metrics).where(F.col("criterion") == "overall").first()
     chosen = (best["feature_set"], best["model"])
     bundle = _save(spark, comparison, chosen, prepared, ranking, out)
-    models.select_best_model(comparison.metrics).write.mode("overwrite").option("header", True).csv(f"{out}/best")
+    models.select_best_model(comparison.metrics).write.mode("errorifexists").option("header", True).csv(f"{out}/best")
     return ProtocolResult(_with_selected(comparison.metrics, chosen), f"{out}/bundle", bundle)
 
 
@@ -257,7 +257,7 @@ def run_cv_protocol(table: DataFrame, out: str, seed: int = SEED) -> ProtocolRes
     chosen = (pick["feature_set"], pick["model"])
     comparison, ranking = compare_prepared(prepared, seed)
     bundle = _save(spark, comparison, chosen, prepared, ranking, out)
-    cv.write.mode("overwrite").option("header", True).csv(f"{out}/cross_validation")
+    cv.write.mode("errorifexists").option("header", True).csv(f"{out}/cross_validation")
     check_saved_bundle(spark, f"{out}/bundle", table)
     return ProtocolResult(_with_selected(comparison.metrics, chosen), f"{out}/bundle", bundle)
 
