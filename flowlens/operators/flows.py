@@ -18,8 +18,9 @@ variance formula.  Packet-level outputs join the chunk carry rows back on
 Both directions of a flow are summarised as "side a" (sent by the lower
 endpoint) and "side b"; orientation, decided by the flow's first packet, only
 chooses which side is forward.  Flows whose two endpoints are identical are the
-one case where direction depends on the opening packet itself, so they are kept
-in a single chunk.
+one case where direction depends on the opening packet itself; their first seq
+is broadcast (when there are few such flows) so they are chunked like the rest,
+and otherwise, or within idle-split segments, each stays in one chunk.
 """
 
 from __future__ import annotations
@@ -60,20 +61,26 @@ def key_packets(packets: DataFrame) -> DataFrame:
     )
 
 
-def chunk_column(keyed: DataFrame, rows_per_chunk: int | None) -> Column:
-    """Contiguous seq ranges holding about ``rows_per_chunk`` packets each.
+# Flows with identical endpoints are chunked only when this many or fewer exist (their first
+# seq is then broadcast); beyond it they stay in one chunk each.
+SAME_ENDS_BROADCAST_LIMIT = 100_000
 
-    Reads one small aggregate (min, max and count of seq) to size the ranges.
+
+def chunk_plan(keyed: DataFrame, rows_per_chunk: int | None) -> tuple[Column, int]:
+    """(chunk column, packets with identical endpoints).
+
+    Chunks are contiguous seq ranges holding about ``rows_per_chunk`` packets each,
+    sized from one small aggregate (min, max and count of seq).
     """
     if not rows_per_chunk:
-        return F.lit(0).cast("long")
-    stats = keyed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        return F.lit(0).cast("long"), 0
+    stats = keyed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n"),
+                      F.count_if(F.col("same_ends")).alias("eq")).first()
     if not stats or not stats["n"]:
-        return F.lit(0).cast("long")
+        return F.lit(0).cast("long"), 0
     n_chunks = max(1, math.ceil(stats["n"] / rows_per_chunk))
     width = (stats["hi"] - stats["lo"]) // n_chunks + 1
-    chunk = F.expr(f"(seq - {int(stats['lo'])}L) div {int(width)}L")
-    return F.when(F.col("same_ends"), F.lit(0).cast("long")).otherwise(chunk)
+    return F.expr(f"(seq - {int(stats['lo'])}L) div {int(width)}L"), int(stats["eq"])
 
 
 def _gap(now: Column, before: Column) -> Column:
@@ -107,21 +114,31 @@ def prepare_packets(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROW
                     idle_timeout_s: float | None = None) -> DataFrame:
     """Normalized packets with flow key, chunk, segment, side and in-chunk gaps."""
     keyed = key_packets(packets)
-    chunked = keyed.withColumn("chunk", chunk_column(keyed, rows_per_chunk))
+    chunk, same_ends_packets = chunk_plan(keyed, rows_per_chunk)
+    first_known = F.lit(None).cast("long")
+    if same_ends_packets and idle_timeout_s is None:
+        firsts = (keyed.where(F.col("same_ends")).groupBy(*KEY).agg(F.min("seq").alias("_flow_first")))
+        if firsts.count() <= SAME_ENDS_BROADCAST_LIMIT:
+            keyed = keyed.join(F.broadcast(firsts), KEY, "left")
+            first_known = F.col("_flow_first")
+    if "_flow_first" in keyed.columns:
+        chunked = keyed.withColumn("chunk", chunk)
+    else:
+        chunked = keyed.withColumn("chunk", F.when(F.col("same_ends"), F.lit(0).cast("long")).otherwise(chunk))
     seg = assign_segments(chunked, idle_timeout_s)
     # Exact copies share seq and ts; one row identity orders them the same way in the
     # flow window and the direction window, so each copy gets both of its gaps.
     seg = seg.withColumn("_copy", F.monotonically_increasing_id())
     part = UNIT + ["chunk"]
     w = Window.partitionBy(*part).orderBy("seq", "ts_us", "_copy")
-    opening = F.col("is_synack") & (F.col("seq") == F.first("seq").over(w))
+    opening = F.col("is_synack") & (F.col("seq") == F.coalesce(first_known, F.first("seq").over(w)))
     side = F.when(F.col("same_ends"), ~opening).otherwise(F.col("sender_is_a"))
     df = seg.withColumn("side", side).withColumn("_prev", F.lag("ts_us").over(w))
     wd = Window.partitionBy(*part, "side").orderBy("seq", "ts_us", "_copy")
     df = df.withColumn("_prev_dir", F.lag("ts_us").over(wd))
     return (df.withColumn("flow_gap", _gap(F.col("ts_us"), F.col("_prev")))
               .withColumn("dir_gap", _gap(F.col("ts_us"), F.col("_prev_dir")))
-              .drop("_prev", "_prev_dir", "_copy"))
+              .drop("_prev", "_prev_dir", "_copy", "_flow_first"))
 
 
 def _side_aggs(prefix: str, flag: bool) -> list[Column]:

@@ -177,3 +177,21 @@ def test_inbound_prefilter_keeps_every_inbound_flow(spark):
             .select(*fast.columns).toPandas().sort_values("flow_id").reset_index(drop=True))
     assert len(fast) > 0
     pd.testing.assert_frame_equal(fast, full, check_dtype=False)
+
+
+def test_same_endpoint_flood_is_chunked_and_exact(spark):
+    h = ("10.0.0.9", 7000)
+    rows = [_tcp(h, h, 0, 100, 18, 11)] + [_tcp(h, h, 10 + 5 * i, 200 + i, 16, 22 + i) for i in range(60)]
+    other = [_tcp(C, S, 3 * i, 64, 16, 5) for i in range(40)]
+    packets = _packets_df(spark, rows + other)
+    subnets = spark.createDataFrame([(1, "10.0.0.0/8")], "subnet_id long, cidr string")
+    chunked = {r["flow_id"]: r.asDict() for r in ops.flow_features(packets, subnets, rows_per_chunk=7).collect()}
+    whole = {r["flow_id"]: r.asDict() for r in ops.flow_features(packets, subnets, rows_per_chunk=None).collect()}
+    assert chunked.keys() == whole.keys()
+    for k in whole:
+        for c in FEATURE_COLUMNS:
+            assert chunked[k][c] == pytest.approx(whole[k][c], rel=1e-12, abs=1e-9), (k, c)
+    flood = chunked["10.0.0.9:7000-10.0.0.9:7000-TCP"]
+    assert flood["total_backward_packets"] == 1 and flood["init_win_bytes_backward"] == 11
+    prepared = ops.prepare_packets(packets, rows_per_chunk=7)
+    assert prepared.where(F.col("same_ends")).select("chunk").distinct().count() > 1
