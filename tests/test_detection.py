@@ -57,3 +57,27 @@ def test_bundle_round_trip_and_feature_order(spark):
         models.Bundle.load(path, require_features=list(reversed(FEATURE_COLUMNS)))
     with pytest.raises(Exception):
         bundle.save(path)
+
+
+def test_retried_append_adds_nothing(spark):
+    from flowlens.plans import traffic
+    root = data_dir("sf0.01")
+    back = traffic.append_records(spark, root).toPandas()
+    source = pd.read_parquet(f"{root}/traffic_records.parquet")
+    assert len(back) == len(source) and back["id"].is_unique
+    assert (back["date"].astype(str) == source.set_index("id").loc[back["id"], "timestamp"]
+            .dt.strftime("%Y-%m-%d").to_numpy()).all()
+
+
+def test_failed_audit_write_only_warns(spark, tmp_path, caplog):
+    from flowlens.sources.store import write_audit_log
+    blocker = tmp_path / "not-a-folder"
+    blocker.write_text("x")
+    rows = spark.createDataFrame([("f1", "1.1.1.1", "2.2.2.2", 1, 2, "TCP", 3, 0.5, "Normal", 0.9, "LOW")
+                                  + (0.0,) * len(FEATURE_COLUMNS)],
+                                 "flow_id string, src_ip string, dst_ip string, src_port int, dst_port int, "
+                                 "protocol string, packet_count bigint, flow_duration double, prediction string, "
+                                 "confidence double, risk_level string, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
+    assert write_audit_log(rows, str(blocker / "audit"), enabled=True) is False
+    assert write_audit_log(rows, str(tmp_path / "audit"), enabled=False) is False
+    assert write_audit_log(rows, str(tmp_path / "audit"), enabled=True) is True
