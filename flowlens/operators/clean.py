@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.functions.ip import let
+
 from flowlens.functions.numeric import DECIMAL_PATTERN, INFINITY_PATTERN, is_finite
 from flowlens.functions.stats import approx_medians, exact_medians, positions, seeded_key
 from flowlens.functions.text import strip_ws
@@ -59,12 +61,18 @@ def coerce_numeric(df: DataFrame, keep=("label", "target")) -> DataFrame:
         if c in keep:
             cols.append(F.col(c))
             continue
-        text = strip_ws(F.col(c).cast("string"))
-        value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-        cols.append(F.when(is_finite(value), value).alias(c))
+        cols.append(_strict_double(F.col(c)).alias(c))
     return df.select(*cols)
 
 
+def _strict_double(col: Column) -> Column:
+    """Trimmed plain decimal text as a finite double, else null; text and value bound once."""
+    def with_text(t: Column) -> Column:
+        return let(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")),
+                   lambda v: F.when(is_finite(v), v))
+    return let(strip_ws(col.cast("string")), with_text)
+
+
 def infinite_cells(df: DataFrame, keep=("label", "target")) -> DataFrame:
     """One row: cells spelled as an infinity, or too large for a double, that coercion nulls."""
     terms = []
