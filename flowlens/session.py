@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -79,26 +81,19 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``flowlens`` importable in Python workers (needed by the pandas state functions).
 
-    The package is zipped once per application into the checkpoint root and
-    added with ``addPyFile``; an installed package on the executors works as well.
+    The package is zipped once per application in a folder of the Spark driver's own;
+    ``addPyFile`` then serves it to every executor.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    target = os.path.join(local_root, f"flowlens-{sc.applicationId}.zip")
-    if "://" not in root or root.startswith("file:"):
-        os.makedirs(local_root, exist_ok=True)
-        with zipfile.ZipFile(target, "w") as zf:
-            for folder, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith((".py", ".sql")):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        sc.addPyFile(target)
+    target = os.path.join(tempfile.mkdtemp(prefix="flowlens-package-"), "flowlens.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
