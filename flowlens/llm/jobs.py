@@ -4,12 +4,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowlens.llm import byte_bpe, line_rules, mixing
+from flowlens.llm import byte_bpe, line_rules, main_text, mixing, pii, quality
+from flowlens.llm.labelled_pages import labelled_pages
 from flowlens.llm.tables import read
 
 
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, by a field trained on labelled pages of common layouts."""
+    tagger = main_text.train(labelled_pages())
+    return main_text.extract_pages(read(spark, root, "pages"), tagger).select("page_id", "url", "text", "n_chars")
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from labels outside the held-out third."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality.train(docs, read(spark, root, "labels").where(~held_out))
+    scored = quality.score(docs.withColumn("held_out", F.coalesce(held_out, F.lit(False))), model)
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How often a mix of all sources, weighted 1, 2, 3 in turn, takes each document."""
     docs = read(spark, root, "documents").select("doc_id", "text", "source")
@@ -29,3 +45,14 @@ def check_lines(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text", "source")
     return line_rules.check_documents(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "chars_left")
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts of the common kinds, and where each span stands."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    common = ["email", "ip", "card", "phone"]
+    found = pii.detect(docs)
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(pii.joined(of_kind(*common)), 256).alias("base_sha256"), pii.joined(F.col("spans")).alias("spans"))
