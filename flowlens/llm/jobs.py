@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowlens.llm import byte_bpe, line_rules, main_text, mixing, pii, quality
+from flowlens.llm import byte_bpe, jaccard_join, line_rules, main_text, mixing, pii, quality
 from flowlens.llm.labelled_pages import labelled_pages
 from flowlens.llm.tables import read
 
@@ -56,3 +56,9 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in common],
         F.sha2(pii.joined(of_kind(*common)), 256).alias("base_sha256"), pii.joined(F.col("spans")).alias("spans"))
+
+
+def group_similar(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 90 % of their three-word shingles."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return jaccard_join.similar_groups(docs, length=3, percent=90).select("doc_id", "n_shingles", "component_id")
