@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowlens.llm import byte_bpe, jaccard_join, line_rules, main_text, mixing, pii, quality
+from flowlens.llm import byte_bpe, jaccard_join, line_rules, main_text, mixing, pii, quality, top_scores
 from flowlens.llm.labelled_pages import labelled_pages
 from flowlens.llm.tables import read
 
@@ -62,3 +62,9 @@ def group_similar(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by sharing at least 90 % of their three-word shingles."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     return jaccard_join.similar_groups(docs, length=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def search_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors, by inner product, of every fiftieth vector."""
+    vectors = read(spark, root, "embeddings").select(F.col("vec_id").alias("id"), top_scores.whole_numbers("embedding").alias("vector"))
+    return top_scores.largest_products(vectors, F.col("id") % 50 == 0)
