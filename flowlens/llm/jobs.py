@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowlens.llm import byte_bpe, jaccard_join, line_rules, main_text, mixing, pii, quality, top_scores
+from flowlens.llm import byte_bpe, jaccard_join, line_rules, main_text, mixing, pii, quality, top_scores, word_repeats
 from flowlens.llm.labelled_pages import labelled_pages
 from flowlens.llm.tables import read
 
@@ -68,3 +68,9 @@ def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors, by inner product, of every fiftieth vector."""
     vectors = read(spark, root, "embeddings").select(F.col("vec_id").alias("id"), top_scores.whole_numbers("embedding").alias("vector"))
     return top_scores.largest_products(vectors, F.col("id") % 50 == 0)
+
+
+def remove_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without passages of 20 words and more that stand earlier: words removed, and a digest of the rest."""
+    cleaned = word_repeats.remove_repeats(read(spark, root, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
