@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowlens.llm import byte_bpe, jaccard_join, line_rules, main_text, mixing, pii, quality, top_scores, word_repeats
+from flowlens.llm import byte_bpe, byte_repeats, jaccard_join, line_rules, main_text, mixing, pii, quality, top_scores, word_repeats
 from flowlens.llm.labelled_pages import labelled_pages
 from flowlens.llm.tables import read
 
@@ -74,3 +74,9 @@ def remove_repeated_words(spark: SparkSession, root: str) -> DataFrame:
     """Documents without passages of 20 words and more that stand earlier: words removed, and a digest of the rest."""
     cleaned = word_repeats.remove_repeats(read(spark, root, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def remove_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without strings of 100 bytes and more that stand earlier: bytes and spans removed, and a digest of the rest."""
+    cleaned = byte_repeats.remove_repeats(read(spark, root, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
