@@ -64,11 +64,11 @@ def text_statistics(docs: DataFrame, window: int = 5) -> DataFrame:
 def shared_line_share(docs: DataFrame, host: str, max_share: float, min_documents: int) -> DataFrame:
     """Share of each text that stands in lines common to its host: _text (a hash), host, _share.
 
-    Lines are compared in lower case, trimmed, with digits as 0. A line is common
+    Lines are compared in lower case, trimmed, with numbers as 0. A line is common
     when over ``max_share`` of the host's different texts, and over ``min_documents``,
     hold it. Copies of one text count once. Has no row for a text without common lines.
     """
-    normal = F.regexp_replace(F.lower(text_or_empty()), "[0-9]", "0")
+    normal = F.regexp_replace(F.lower(text_or_empty()), "[0-9]+", "0")
     texts = docs.select(F.col(host).alias("_host"), F.xxhash64(text_or_empty()).alias("_text"), F.split(normal, "\n").alias("_lines"))
     lines = texts.select("_host", "_text", F.explode("_lines").alias("_line")).select(
         "_host", "_text", F.btrim("_line", F.lit(WHITE_SPACE)).alias("_line")).where("_line != ''").select(
