@@ -16,7 +16,8 @@ from flowlens.operators.traffic import NUMBER_TEXT, json_field, json_kind
 from flowlens.schemas import FEATURES
 
 NON_FINITE_MARK = "\u0000"
-_BARE_NON_FINITE = r"([:\[,]\s*)(-?Infinity|NaN)(?=\s*[,}\]])"
+# Everything up to the next bare literal, taking quoted strings as a whole, then the literal.
+_BARE_NON_FINITE = r'\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!Infinity))*+)(-?Infinity|NaN)'
 # The marker as a JSON escape inside a regex replacement (a backslash is doubled there).
 _ESCAPED_MARK = "\\\\u0000"
 
@@ -85,6 +86,32 @@ def _checked(payload: Column) -> Column:
     return let(_cells(payload), with_cells)
 
 
+def feature_verdicts(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Whether each payload can be scored and, if not, why: accepted, reason, names and vector.
+
+    reason is not_object, missing (names lists all absent features), or null,
+    not_numeric, nan or infinite for the first feature, in canonical order, that fails.
+    """
+    def with_cells(s: Column) -> Column:
+        absent = F.array_compact(F.array(*[F.when(s[f"f{i}"]["state"] == "missing", F.lit(d)) for i, (d, _) in enumerate(FEATURES)]))
+        def failing(i: int, name: str) -> Column:
+            state, value = s[f"f{i}"]["state"], s[f"f{i}"]["value"]
+            why = (F.when(state == "null", "null").when(state == "non_numeric", "not_numeric")
+                    .when(F.isnan(value), "nan").when(F.abs(value) == float("inf"), "infinite"))
+            return F.when(why.isNotNull(), F.struct(why.alias("reason"), F.array(F.lit(name)).alias("names")))
+        nothing = F.array().cast("array<string>")
+        verdict = (F.when(~s["is_obj"], F.struct(F.lit("not_object").alias("reason"), nothing.alias("names")))
+                    .when(F.size(absent) > 0, F.struct(F.lit("missing").alias("reason"), absent.alias("names")))
+                    .otherwise(F.coalesce(*[failing(i, d) for i, (d, _) in enumerate(FEATURES)],
+                                          F.struct(F.lit(None).cast("string").alias("reason"), nothing.alias("names")))))
+        return F.struct(verdict.alias("verdict"), F.array(*[s[f"f{i}"]["value"] for i in range(len(FEATURES))]).alias("vector"))
+
+    df = payloads.withColumn("_fv", let(_cells(F.col(payload_col)), with_cells))
+    reason = F.col("_fv.verdict.reason")
+    return df.select(*[c for c in payloads.columns if c != payload_col], reason.isNull().alias("accepted"), reason.alias("reason"),
+                     F.col("_fv.verdict.names").alias("names"), F.when(reason.isNull(), F.col("_fv.vector")).alias("vector"))
+
+
 def validate_features(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``ok``, ``error`` and the 20 feature columns (canonical names) as doubles.
 

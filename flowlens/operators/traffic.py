@@ -47,15 +47,11 @@ def _as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def _truncate(c: Column) -> Column:
-    return F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c))
-
-
 def read_integer(value: Column, kind: Column, sql_type: str) -> Column:
-    """A JSON number truncated toward zero, or text holding a signed integer; else null."""
-    num = F.try_variant_get(value, "$", "double")
+    """A JSON number truncated toward zero, or text holding a signed integer; null if it doesn't fit the type."""
+    num = F.try_variant_get(value, "$", "bigint")
     text = _as_text(value)
-    return (F.when(kind == "number", F.when(num.isNotNull() & ~F.isnan(num), _truncate(num).try_cast(sql_type)))
+    return (F.when(kind == "number", num.try_cast(sql_type))
              .when((kind == "string") & text.rlike(INTEGER_TEXT), strip_ws(text).try_cast(sql_type))
              .cast(sql_type))
 
@@ -128,7 +124,7 @@ def ingest_records(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
         "source_ip", "destination_ip", "source_port", "destination_port", "protocol",
         "flow_duration", "packet_count", "prediction", "risk_level", "confidence",
         F.lit("live").alias("source_type"))
-    rejects = parsed.where(F.col("reason").isNotNull()).select("post_id", "reason")
+    rejects = parsed.where(F.col("reason").isNotNull()).select("post_id", "reason", F.col("received_at").alias("timestamp"))
     return good, rejects
 
 
@@ -146,13 +142,18 @@ def derive_alerts(records: DataFrame, message: str | None = None) -> DataFrame:
         "source_ip", "destination_ip", F.lit("NEW").alias("status"))
 
 
+def new_alerts(records: DataFrame) -> DataFrame:
+    """The alerts of :func:`derive_alerts` as stored: each takes the id of its record, which raises one at most."""
+    return derive_alerts(records).select(F.col("record_id").alias("id"), "*")
+
+
 def normalized_status(status: Column) -> Column:
     return F.upper(strip_ws(status))
 
 
 def classify_updates(alerts: DataFrame, updates: DataFrame) -> DataFrame:
     """Each distinct request with its normalized status and a reason when rejected."""
-    reqs = updates.dropDuplicates(["update_seq"]).withColumn("norm_status", normalized_status(F.col("status")))
+    reqs = updates.distinct().withColumn("norm_status", normalized_status(F.col("status")))
     valid = F.coalesce(F.col("norm_status").isin(*ALERT_STATUSES), F.lit(False))
     known = alerts.select(F.col("id").alias("_known_id"))
     reqs = reqs.join(known, reqs["alert_id"] == known["_known_id"], "left")
@@ -168,9 +169,10 @@ def apply_alert_updates(alerts: DataFrame, updates: DataFrame) -> tuple[DataFram
     allowed and repeated requests count once.
     """
     reqs = classify_updates(alerts, updates)
-    latest = (reqs.where(F.col("reason").isNull()).groupBy("alert_id")
-              .agg(F.max_by("norm_status", "update_seq").alias("_new_status"),
-                   F.count(F.lit(1)).alias("updates"),
+    valid = updates.withColumn("norm_status", normalized_status(F.col("status"))).where(F.col("norm_status").isin(*ALERT_STATUSES))
+    latest = (valid.groupBy("alert_id")
+              .agg(F.max_by("norm_status", F.struct("update_seq", "norm_status")).alias("_new_status"),
+                   F.count_distinct("update_seq").alias("updates"),
                    F.max("update_seq").alias("last_update_seq")))
     merged = alerts.join(latest, alerts["id"] == latest["alert_id"], "left")
     merged = merged.withColumn("status", F.coalesce(F.col("_new_status"), F.col("status")))

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.stats import positions
+from flowlens.functions.numeric import finite_or_null
+from flowlens.functions.stats import exact_medians, positions
 from flowlens.operators import models, selection, split, traffic
 from flowlens.operators.flows import flows_with_features
 from flowlens.operators.scoring import align_features as align_features_op
 from flowlens.operators.scoring import align_with_medians as align_with_medians_op
-from flowlens.operators.scoring import validate_features, verdict_columns
+from flowlens.operators.scoring import feature_verdicts, validate_features, verdict_columns
 from flowlens.operators.windows import window_traffic_stats
 from flowlens.schemas import FEATURE_COLUMNS, TRAFFIC_COLUMNS
 from flowlens.session import scratch_path
 from flowlens.sources.packets import normalize_packets, packet_counts, read_packets
-from flowlens.sources.store import append_batch, read_audit_log, write_audit_log as write_audit_lines
+from flowlens.sources.store import append_batch, batch_identity, next_id, read_audit_log, write_audit_log as write_audit_lines
 from flowlens.sources.tables import read_table
 
 DETECTOR_MODEL = "decision_tree"
@@ -68,9 +69,15 @@ def align_features(spark: SparkSession, root: str) -> DataFrame:
     return align_features_op(_submissions(spark, root)).select("submission_id", "ok", "vector", "error")
 
 
+def check_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Which submissions can be scored, and why the others can't."""
+    return feature_verdicts(_submissions(spark, root)).select("submission_id", "accepted", "reason", "names", "vector")
+
+
 def align_with_medians(spark: SparkSession, root: str) -> DataFrame:
-    pre = selection.fit_preprocessor(read_table(spark, root, "training_flows"))
-    return align_with_medians_op(_submissions(spark, root), pre.medians).select("submission_id", "vector", "filled")
+    training = read_table(spark, root, "training_flows")
+    finite = training.select(*[finite_or_null(F.col(c)).alias(c) for c in FEATURE_COLUMNS if c in training.columns])
+    return align_with_medians_op(_submissions(spark, root), exact_medians(finite, finite.columns)).select("submission_id", "vector", "filled")
 
 
 def score_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -107,19 +114,21 @@ def analyze_submissions(submissions: DataFrame, bundle: models.Bundle) -> tuple[
     rows = scored.select("submission_id", "submitted_at", "source_ip", "destination_ip", "source_port",
                          "destination_port", "protocol", "flow_duration", "packet_count", "prediction",
                          "risk_level", "confidence", F.lit("sample").alias("source_type"))
-    rejects = df.where(F.col("reason").isNotNull()).select("submission_id", "reason")
+    rejects = df.where(F.col("reason").isNotNull()).select("submission_id", "reason", F.col("submitted_at").alias("timestamp"))
     return rows, rejects
 
 
 def analyze_samples(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The sample-analysis job: stored sample records (also appended with their alerts)."""
-    rows, _ = analyze_submissions(_submissions(spark, root), detector(spark, root))
+    rows, rejects = analyze_submissions(_submissions(spark, root), detector(spark, root))
     rows = rows.checkpoint(eager=True)
     store = store or scratch_path(spark, "sample-store")
     records = rows.select(F.col("submission_id").alias("id"), F.col("submitted_at").alias("timestamp"),
                           *[c for c in TRAFFIC_COLUMNS if c not in ("id", "timestamp")])
-    append_batch(records, f"{store}/traffic_records", "samples")
-    append_batch(traffic.derive_alerts(records), f"{store}/alerts", "samples")
+    batch = batch_identity(rows, ["submission_id", "submitted_at", "source_ip", "destination_ip", "prediction"])
+    append_batch(records, f"{store}/traffic_records", batch)
+    append_batch(traffic.new_alerts(records), f"{store}/alerts", batch)
+    append_batch(rejects, f"{store}/rejects", batch)
     return rows.drop("submitted_at")
 
 
@@ -163,16 +172,22 @@ def traffic_rows(analyzed: DataFrame, ingest_time, first_id: int = 1) -> DataFra
 
 
 def detect_capture_job(packets_raw: DataFrame, subnets: DataFrame, bundle: models.Bundle, store: str,
-                       ingest_time=None, audit: bool = False, batch_id: str = "capture") -> tuple[DataFrame, DataFrame]:
-    """Score a capture, append its traffic records and alerts, optionally audit; (records, summary)."""
+                       ingest_time=None, audit: bool = False, batch_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Score a capture, append its traffic records and alerts, optionally audit; (records, summary).
+
+    The capture's flows name its batch, so a repeated run replaces its own records
+    and other captures stay. Ids go on from those stored already.
+    """
     analyzed = analyze_packets(normalize_packets(packets_raw), subnets, require_flow_features(bundle))
     analyzed = analyzed.checkpoint(eager=True)
     if ingest_time is None:
         ingest_time = analyzed.agg(F.max("end_ts")).first()[0]
-    records = traffic_rows(analyzed, ingest_time)
+    batch_id = batch_id or batch_identity(analyzed, ["flow_id", "segment", "end_ts", "packet_count"])
+    first_id = next_id(analyzed.sparkSession, f"{store}/traffic_records", batch_id)
+    records = traffic_rows(analyzed, ingest_time, first_id).checkpoint(eager=True)
     append_batch(records, f"{store}/traffic_records", batch_id)
-    append_batch(traffic.derive_alerts(records), f"{store}/alerts", batch_id)
-    write_audit_lines(analyzed, f"{store}/audit", "live", enabled=audit)
+    append_batch(traffic.new_alerts(records), f"{store}/alerts", batch_id)
+    write_audit_lines(analyzed, f"{store}/audit", "live", enabled=audit, batch_id=batch_id)
     return records, capture_counts(packets_raw, analyzed)
 
 

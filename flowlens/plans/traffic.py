@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.operators import traffic as ops
 from flowlens.schemas import ALERT_UPDATE_SCHEMA, TRAFFIC_COLUMNS
 from flowlens.session import scratch_path
-from flowlens.sources.store import append_batch, read_store
+from flowlens.sources.store import append_batch, batch_identity, read_store
 from flowlens.sources.tables import read_table
 
 
@@ -16,16 +16,22 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def ingest_records(spark: SparkSession, root: str) -> DataFrame:
-    """Posted monitoring records accepted into the traffic table."""
-    good, _ = ops.ingest_records(_t(spark, root, "record_posts"))
-    return good
+def ingest_records(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Posted monitoring records accepted into the traffic table; rejects and alerts are stored beside it."""
+    posts = _t(spark, root, "record_posts")
+    good, rejects = ops.ingest_records(posts)
+    store, batch = store or scratch_path(spark, "ingest-store"), batch_identity(posts, ["post_id", "received_at", "body"])
+    append_batch(good, f"{store}/traffic_records", batch)
+    append_batch(rejects, f"{store}/rejects", batch)
+    stored = spark.read.schema(good.schema).parquet(f"{store}/traffic_records/*/batch_id=b{batch}") if not good.isEmpty() else good
+    append_batch(ops.new_alerts(stored), f"{store}/alerts", batch)
+    return stored
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Posted monitoring records that were rejected, with the reason."""
     _, bad = ops.ingest_records(_t(spark, root, "record_posts"))
-    return bad
+    return bad.select("post_id", "reason")
 
 
 def derive_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -33,10 +39,13 @@ def derive_alerts(spark: SparkSession, root: str) -> DataFrame:
     return ops.derive_alerts(_t(spark, root, "traffic_records"))
 
 
-def apply_alert_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Current status of every alert after the requested changes."""
+def apply_alert_updates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Current status of every alert after the requested changes; the merged alerts and the rejects are written to new folders."""
     updates = read_table(spark, root, "alert_updates", ALERT_UPDATE_SCHEMA)
-    current, _, _ = ops.apply_alert_updates(_t(spark, root, "alerts"), updates)
+    current, merged, rejects = ops.apply_alert_updates(_t(spark, root, "alerts"), updates)
+    store = store or scratch_path(spark, "alert-store")
+    merged.write.parquet(f"{store}/alerts")
+    rejects.write.parquet(f"{store}/rejects")
     return current
 
 

@@ -10,9 +10,8 @@ from flowlens.operators.scoring import align_features, align_with_medians, valid
 from flowlens.schemas import FEATURE_DISPLAY
 
 T0 = datetime(2026, 11, 2, 8, 0, tzinfo=timezone.utc)
-# Made up for the test: the feature values of a benign handshake flow, in canonical order.
-GOOD = dict(zip(FEATURE_DISPLAY, [64, 1, 64, 128, 128, 256, 1000, 50, 200, 40, 0, 10, 50, 1, 100, 80, 15,
-                                  65535, 120, 28960]))
+# Any finite numbers are valid; these only have to differ from one another.
+GOOD = {name: 10 * i + 3 for i, name in enumerate(FEATURE_DISPLAY)}
 
 
 def _posts(spark, bodies):
@@ -73,7 +72,7 @@ def test_validate_and_align(spark):
     missing = {k: v for k, v in GOOD.items() if k != "Min Packet Length"}
     nan_text = json.dumps({"features": GOOD | {"Flow IAT Mean": 1.0}}).replace("1.0", "NaN", 1)
     payloads = [
-        json.dumps(GOOD),
+        json.dumps(GOOD | {"note": "seen: NaN, twice"}),
         json.dumps({"features": GOOD, "source_ip": "1.2.3.4"}),
         json.dumps(missing),
         nan_text,
