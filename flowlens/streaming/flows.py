@@ -130,16 +130,16 @@ def _tombstone(s: dict) -> dict:
     return t
 
 
-def flow_state_function(idle_timeout_s: float = 120.0, key_retention_s: float = 86_400.0):
+def flow_state_function(idle_timeout_s: float = 120.0, key_retention_s: float | None = None):
     """The per-key state function for ``applyInPandasWithState``.
 
     After a segment is emitted on timeout, the key keeps a tombstone (segment
-    count and end time) for ``key_retention_s`` of event time, so a later
-    segment of the same endpoints continues the numbering; the tombstone is
-    then dropped.
+    count and end time), so a later segment of the same endpoints continues the
+    numbering. ``key_retention_s`` drops tombstones after so much event time, for
+    streams whose numbering may start again; by default they stay.
     """
     timeout_us = int(round(idle_timeout_s * 1_000_000))
-    retention_us = int(round(key_retention_s * 1_000_000))
+    retention_us = None if key_retention_s is None else int(round(key_retention_s * 1_000_000))
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         cols = KEY + STATE_NAMES
@@ -149,8 +149,9 @@ def flow_state_function(idle_timeout_s: float = 120.0, key_retention_s: float =
                 if s["n"]:
                     t = _tombstone(s)
                     state.update(tuple(t[n] for n in STATE_NAMES))
-                    expiry = int(math.ceil((s["end_us"] + retention_us) / 1000.0))
-                    state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
+                    if retention_us is not None:
+                        expiry = int(math.ceil((s["end_us"] + retention_us) / 1000.0))
+                        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
                     yield pd.DataFrame([_output(key, s)], columns=cols)
                 else:
                     state.remove()
