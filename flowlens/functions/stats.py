@@ -5,9 +5,9 @@ aggregation task, which does not survive high-cardinality columns at scale.
 :func:`exact_medians` instead narrows a value window around the middle ranks: each
 round computes approximate quantile cut points inside the window, counts values
 per bin (a grouped aggregate over at most ``bins`` rows per column), and keeps
-only the bin that holds the middle rank.  Once a window holds few enough values,
-they are collected and the median is read exactly.  The Spark driver only ever sees
-cut points, bin counts and at most ``collect_limit`` values.
+only the bin that holds the middle rank, until that bin holds a single value or the
+two middle ranks are the ends of neighbouring bins.  The Spark driver only ever sees
+cut points, bin counts and bin ends, however many values there are.
 
 :func:`positions` gives every row its 0-based place in a seeded random order,
 per group, without a single-partition window: rows are range-partitioned by
@@ -37,12 +37,7 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.explode(cells).alias("e")).select("e.i", "e.v").where(F.col("v").isNotNull())
 
 
-def _median_from_sorted(values: list[float], r1: int, r2: int) -> float:
-    return (values[r1] + values[r2]) / 2.0
-
-
-def exact_medians(df: DataFrame, columns: list[str], collect_limit: int = 2_000_000,
-                  bins: int = 128, accuracy: int = 10_000) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, columns: list[str], bins: int = 128, accuracy: int = 10_000) -> dict[str, float | None]:
     """Exact interpolated median of the non-null values of each column (None when empty).
 
     Callers null out values that must not count (NaN, infinities) beforehand.
@@ -67,20 +62,6 @@ def exact_medians(df: DataFrame, columns: list[str], collect_limit: int = 2_000_
                     "equal_width": False}
     long = _long_values(df, columns)
     while state:
-        small = {i: s for i, s in state.items() if s["size"] <= collect_limit}
-        if small:
-            budget, chosen = 0, {}
-            for i, s in small.items():
-                if budget + s["size"] > collect_limit and chosen:
-                    break
-                chosen[i] = s
-                budget += s["size"]
-            window = long.where(_window_condition({i: (s["lo"], s["hi"]) for i, s in chosen.items()})).toPandas()
-            for i, s in chosen.items():
-                vals = window.loc[window["i"] == i, "v"].sort_values().tolist()
-                result[columns[i]] = _median_from_sorted(vals, s["r1"] - s["below"], s["r2"] - s["below"])
-                del state[i]
-            continue
         windowed = long.where(_window_condition({i: (s["lo"], s["hi"]) for i, s in state.items()}))
         quantile_cols = [i for i, s in state.items() if not s["equal_width"]]
         cuts: dict[int, list[float]] = {}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import clean, profile
 from flowlens.operators.clean import SAMPLE_CAP, SEED
+from flowlens.session import scratch_path
 from flowlens.sources.tables import read_table
 
 
@@ -111,7 +112,10 @@ def deduplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_training_table(spark: SparkSession, root: str) -> DataFrame:
-    return clean.validate_training_table(_training(spark, root))
+    """All checks of the training table; raises when one fails."""
+    checks = clean.validate_training_table(_training(spark, root))
+    clean.require_valid(checks)
+    return checks
 
 
 @dataclass
@@ -153,6 +157,10 @@ def prepare_records(records: DataFrame, cap: int = SAMPLE_CAP, seed: int = SEED,
     return PreparedDataset(table, counts, clean.original_labels(records))
 
 
-def prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """The prepared training table from the labelled flow records."""
-    return prepare_records(_records(spark, root)).table
+def prepare_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The prepared training table from the labelled flow records, also written as CSV with its counts and original labels."""
+    prepared = prepare_records(_records(spark, root))
+    out = out or scratch_path(spark, "prepared-dataset")
+    for name, part in (("table", prepared.table), ("counts", prepared.counts), ("labels", prepared.labels)):
+        part.write.mode("errorifexists").option("header", True).csv(f"{out}/{name}")
+    return prepared.table

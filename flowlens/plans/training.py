@@ -82,8 +82,16 @@ def rank_features(spark: SparkSession, root: str) -> DataFrame:
     return models.rank_features(prepared.train, prepared.preprocessor.kept_columns)
 
 
-def select_features(spark: SparkSession, root: str) -> DataFrame:
-    return models.select_features(rank_features(spark, root))
+def select_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Which features to train on; writes the list of the top 20 and the training table with each feature set."""
+    table = _training(spark, root)
+    chosen = models.select_features(rank_features(spark, root)).orderBy("rank")
+    out = out or scratch_path(spark, "selected-features")
+    rows = chosen.collect()
+    chosen.where("in_top20").select("feature").coalesce(1).write.mode("errorifexists").text(f"{out}/top20")
+    for name, mark in (("top20", "in_top20"), ("above_threshold", "above_threshold")):
+        table.select("row_id", *[r["feature"] for r in rows if r[mark]], "label").write.mode("errorifexists").parquet(f"{out}/training_{name}")
+    return chosen
 
 
 def _test_predictions(spark: SparkSession, root: str, model: str) -> DataFrame:
@@ -122,8 +130,10 @@ def compare_prepared(prepared: PreparedSplit, seed: int = SEED) -> tuple[Compari
     return models.compare_models(prepared.train, prepared.test, {"all": kept, "top20": top}, seed), ranking
 
 
-def compare_models(spark: SparkSession, root: str) -> DataFrame:
+def compare_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Test metrics of three models on two feature sets, also written as CSV."""
     comparison, _ = compare_prepared(split_and_prepare(_training(spark, root)))
+    comparison.metrics.write.mode("errorifexists").option("header", True).csv(out or scratch_path(spark, "model-comparison"))
     return comparison.metrics
 
 
@@ -143,11 +153,14 @@ def compare_runs(spark: SparkSession, root: str) -> DataFrame:
     return models.compare_runs(EARLIER_RUN_BEST, new, spark)
 
 
-def cross_validate(spark: SparkSession, root: str) -> DataFrame:
+def cross_validate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cross-validation metrics on the training rows, also written as CSV."""
     table = _training(spark, root)
     sides = split.stratified_split(table).checkpoint(eager=True)
     train_raw = sides.where(F.col("side") == "train").drop("side")
-    return models.cross_validate(train_raw, _features(table))
+    metrics = models.cross_validate(train_raw, _features(table)).checkpoint(eager=True)
+    metrics.write.mode("errorifexists").option("header", True).csv(out or scratch_path(spark, "cross-validation"))
+    return metrics
 
 
 def selection_report(table: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:

@@ -94,7 +94,7 @@ def test_exact_median_narrowing_rounds(spark):
             "c": np.full(len(vals), 7.0), "d": np.full(len(vals), np.nan)}
     pdf = pd.DataFrame(cols)
     df = spark.createDataFrame(pdf).select(*[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols])
-    got = exact_medians(df, list(cols), collect_limit=50, bins=8)
+    got = exact_medians(df, list(cols), bins=8)
     for c in ["a", "b", "c"]:
         assert got[c] == pytest.approx(float(np.nanmedian(pdf[c])), rel=1e-12), c
     assert got["d"] is None
