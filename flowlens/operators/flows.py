@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.numeric import finite_or_zero
-from flowlens.operators.inbound import either_end_monitored, literal_networks, tag_inbound
+from flowlens.operators.inbound import tag_inbound
 from flowlens.schemas import ACK, FEATURE_COLUMNS, FIN, PSH, RST, SYN, URG
 
 KEY = ["protocol", "a_ip", "a_port", "b_ip", "b_port"]
@@ -356,13 +356,10 @@ def inbound_flow_features(packets: DataFrame, subnets: DataFrame,
                           rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Flows entering a monitored subnet, with endpoints, packet count and features.
 
-    Every packet of a flow carries the same pair of endpoints, and an inbound flow
-    has one of them in a monitored subnet, so packets whose endpoints are both
-    outside are dropped before the shuffle; only candidate flows are assembled.
+    The subnet test runs once per flow: testing every packet before the shuffle costs
+    more than it saves.
     """
-    nets = literal_networks(subnets)
-    candidates = either_end_monitored(packets, subnets, "src_ip", "dst_ip", networks=nets)
-    f = flows_with_features(candidates, subnets, rows_per_chunk, networks=nets)
+    f = flows_with_features(packets, subnets, rows_per_chunk)
     return (f.where(F.col("inbound") == 1.0)
              .select("flow_id", "src_ip", "dst_ip", "src_port", "dst_port", "protocol",
                      "packet_count", *FEATURE_COLUMNS))
