@@ -35,7 +35,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids."""
-    return byte_bpe.encode_documents(docs, f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").drop("text")
+    return byte_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).drop("text")
 
 
 STAGES = [

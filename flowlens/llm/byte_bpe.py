@@ -111,13 +111,15 @@ def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", ids:
     ``decoded_sha256`` (of the decoded bytes) and, if wanted, ``ids``. A null text
     is encoded as an empty one, which has no ids. Rows are independent, so equal
     rows get equal results. Columns of ``docs`` with the names added are replaced.
-    ``ranks_path`` is a file that Spark can read.
+    ``ranks_path`` is a file on the machine of the Spark driver, which sends the
+    vocabulary to the executors.
     """
     spark = docs.sparkSession
     ship_package(spark)
     added = ["n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     docs = docs.select([f"`{c}`" for c in docs.columns if c not in added])
-    entries = spark.sparkContext.broadcast(read_ranks([row[0] for row in spark.read.text(ranks_path).collect()]))
+    with open(ranks_path) as lines:
+        entries = spark.sparkContext.broadcast(read_ranks(lines.readlines()))
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema],
                         "n_tokens long, ids_sha256 string, decoded_sha256 string", *["ids array<int>"] * ids])
     return docs.mapInArrow(lambda batches: _encode_batches(batches, entries, text, ids), schema)

@@ -36,7 +36,7 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = read(spark, root, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode_documents(docs, f"file://{folder}/byte_bpe_50k.tiktoken", ids=False)
+    encoded = byte_bpe.encode_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), ids=False)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 

@@ -30,7 +30,7 @@ def test_codec_equals_tiktoken_and_decodes_exactly(codec):
 
 
 def test_documents_with_nulls_and_clashing_columns(docs, codec):
-    rows = byte_bpe.encode_documents(docs((1, None), (2, "hello world"), (2, "hello world"), (None, "")), f"file://{RANKS}").collect()
+    rows = byte_bpe.encode_documents(docs((1, None), (2, "hello world"), (2, "hello world"), (None, "")), RANKS).collect()
     by_text = {row.text: row for row in rows}
     assert len(rows) == 4 and by_text[None].n_tokens == by_text[""].n_tokens == 0 and by_text[None].ids == []
     assert by_text["hello world"].ids == codec.encode("hello world").tolist()
@@ -39,7 +39,7 @@ def test_documents_with_nulls_and_clashing_columns(docs, codec):
 
 
 def test_empty_table(docs):
-    assert byte_bpe.encode_documents(docs(), f"file://{RANKS}").count() == 0
+    assert byte_bpe.encode_documents(docs(), RANKS).count() == 0
 
 
 def test_ranks_with_gaps_are_refused():
