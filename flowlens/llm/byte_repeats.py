@@ -3,7 +3,10 @@
 Every string of 100 bytes has an anchor: the place in it whose next 40 bytes have the
 least hash. Equal strings have equal anchors, so it is enough to compare the
 surroundings of equal anchors. Surroundings known from an earlier slice are removed
-outright; of those that differ, a suffix array finds the strings they share.
+outright; of those that differ, a suffix array finds the strings they share. An
+anchor with very many different surroundings, such as the edge of a passage that
+stands in every third document, would fill one task: the hashes of its strings are
+exchanged between slices instead.
 """
 
 from __future__ import annotations
@@ -16,15 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from flowlens.llm.slices import bucket_bounds, contained, first_places, flat, lists, short_hashes, sliced
+from flowlens.llm.slices import bucket_bounds, contained, first_places, flat, lists, seen_in_earlier_slices, short_hashes, sliced
 from flowlens.llm.suffix_order import suffix_array
 from flowlens.llm.words import BYTE_CODES, span_hashes, text_slices
 from flowlens.session import ship_package
 
 #: Bytes that are hashed to choose and to compare anchors.
 ANCHOR_BYTES = 40
-#: Bytes that one suffix array sorts, unless a single anchor has more.
-SORTED_BYTES = 200_000
+#: Bytes that one suffix array sorts, about.
+SORTED_BYTES = 12_000
+#: Different surroundings from which on an anchor is crowded.
+CROWD = 1000
 
 
 class Surroundings(NamedTuple):
@@ -89,62 +94,100 @@ def _describe(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iter
                 ["bucket", "slice", "anchors", "contents"])
 
 
-def _compare(rows: pa.Table) -> pa.Table:
-    """Of one bucket, for each slice: contents that an earlier slice has, and new ones whose anchor has others too."""
+def _compare(rows: pa.Table, crowd: int) -> pa.Table:
+    """Of one bucket, for each slice: contents that an earlier slice has, and new ones whose anchor has others too, a few or a crowd."""
     anchors, lengths = flat(rows["anchors"], np.uint32)
     contents, _ = flat(rows["contents"], np.int64)
     slices = np.repeat(rows["slice"].to_numpy(), lengths)
     seen = slices > first_places(contents, slices)
-    several = first_places(anchors, contents) != -first_places(anchors, -contents)
+    order = np.lexsort((contents, anchors))
+    new = np.ones(len(order), bool)
+    new[1:] = (anchors[order][1:] != anchors[order][:-1]) | (contents[order][1:] != contents[order][:-1])
+    pairs = anchors[order][new]
+    others = (np.searchsorted(pairs, anchors, "right") - np.searchsorted(pairs, anchors)) - 1
     bounds = np.concatenate([[0], np.cumsum(lengths)])
     part = lambda chosen: lists(contents[chosen], np.concatenate([[0], np.cumsum(chosen)])[bounds])
-    return pa.table({"slice": rows["slice"], "seen": part(seen), "unclear": part(~seen & several)})
+    return pa.table({"slice": rows["slice"], "seen": part(seen), "unclear": part(~seen & (others > 0) & (others < crowd)),
+                     "crowded": part(~seen & (others >= crowd))})
+
+
+def _first_with(found: Surroundings, places: np.ndarray, contents: pa.ChunkedArray) -> np.ndarray:
+    """Rows of one slice's surroundings with the given contents, each content where it stands first."""
+    wanted = contained(found.content.view(np.int64), np.sort(flat(contents, np.int64)[0]))
+    chosen = np.flatnonzero(wanted & (places == first_places(found.content, places)))
+    return chosen[np.unique(found.content[chosen], return_index=True)[1]]
+
+
+def _bytes_of(docs: pa.Table, found: Surroundings, chosen: np.ndarray, length: int) -> list[bytes]:
+    raw = {k: docs["text"][int(k)].as_py().encode() for k in np.unique(found.text[chosen])}
+    return [raw[t][s:s + n + length - 1] for t, s, n in zip(found.text[chosen].tolist(), found.start[chosen].tolist(), found.strings[chosen].tolist())]
+
+
+def _string_hashes(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all strings of ``length`` bytes in the parts, with the part and the offset of each."""
+    counts = np.array([len(part) - length + 1 for part in parts], dtype=np.int64)
+    part_of = np.repeat(np.arange(len(parts)), counts)
+    offsets = np.arange(len(part_of)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begins = np.cumsum(counts + length - 1) - (counts + length - 1)
+    starts = begins[part_of] + offsets
+    return span_hashes(BYTE_CODES[np.frombuffer(b"".join(parts), np.uint8)], starts, starts + length), part_of, offsets
 
 
 def _unclear_texts(docs: pa.Table, answers: pa.Table, length: int, bits: int) -> pa.Table:
-    """The bytes of one slice's unclear surroundings, each content where it stands first."""
+    """What one slice has to compare further, by bucket: the bytes of unclear surroundings, and hashes of the strings in crowded ones.
+
+    Buckets of hashes are numbered from -1 down.
+    """
     found = _surroundings(docs["text"], length)
     places = _document_places(docs, found)
-    wanted = contained(found.content.view(np.int64), np.sort(flat(answers["unclear"], np.int64)[0]))
-    chosen = np.flatnonzero(wanted & (places == first_places(found.content, places)))
-    chosen = chosen[np.unique(found.content[chosen], return_index=True)[1]]
-    raw = {k: docs["text"][int(k)].as_py().encode() for k in np.unique(found.text[chosen])}
-    parts = [raw[t][s:s + n + length - 1] for t, s, n in zip(found.text[chosen], found.start[chosen].tolist(), found.strings[chosen].tolist())]
-    return pa.table({
+    chosen = _first_with(found, places, answers["unclear"])
+    anchors = found.anchor[chosen]
+    rows = pa.table({
+        "bucket": pa.array((anchors >> np.uint64(64 - bits - 2)).astype(np.int64)),
         "slice": docs["slice"].take(pa.array(found.text[chosen])), "doc_id": docs["doc_id"].take(pa.array(found.text[chosen])),
-        "start": pa.array(found.start[chosen], pa.int64()), "anchor": pa.array(found.anchor[chosen].view(np.int64)),
-        "content": pa.array(found.content[chosen].view(np.int64)), "bytes": pa.array(parts, pa.binary())})
+        "start": pa.array(found.start[chosen], pa.int64()), "anchor": pa.array(anchors.view(np.int64)),
+        "content": pa.array(found.content[chosen].view(np.int64)), "bytes": pa.array(_bytes_of(docs, found, chosen, length), pa.binary()),
+        "hashes": pa.nulls(len(chosen), pa.list_(pa.int64()))})
+    crowded = _first_with(found, places, answers["crowded"])
+    if not len(crowded):
+        return rows
+    hashes = np.unique(_string_hashes(_bytes_of(docs, found, crowded, length), length)[0])
+    strings = pa.table({"bucket": pa.array(-1 - np.arange(1 << bits), pa.int64()), "slice": pa.array(np.full(1 << bits, docs["slice"][0].as_py()), pa.int64()),
+                        "hashes": lists(hashes.view(np.int64), bucket_bounds(hashes, bits))})
+    return pa.concat_tables([rows, strings], promote_options="default")
 
 
 def repeated_strings(parts: list[bytes], documents: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
     """For each part, the offsets of its strings of ``length`` bytes that start earlier in another part."""
-    text, begins = [], []
-    for part in parts:
-        begins.append(len(text))
-        text.extend(part)
-        text.append(-1)
-    data = np.array(text, dtype=np.int16)
-    begins = np.array(begins)
-    order = np.array(suffix_array(text), dtype=np.int64)
+    data = np.frombuffer(b"\0".join(parts), np.uint8)
+    sizes = np.array([len(part) for part in parts])
+    begins = np.cumsum(sizes + 1) - (sizes + 1)
+    # Parts end in a symbol that is less than any byte.
+    text = data.astype(np.int16)
+    text[begins[1:] - 1] = -1
+    order = np.array(suffix_array(text.tolist()), dtype=np.int64)
     part_of = np.searchsorted(begins, order, "right") - 1
-    inside = order - begins[part_of] + length <= np.array([len(p) for p in parts])[part_of]
+    inside = order - begins[part_of] + length <= sizes[part_of]
     order, part_of = order[inside], part_of[inside]
     # Equal strings are neighbours in the suffix array.
     strings = np.lib.stride_tricks.sliding_window_view(data, length)
     new = np.ones(len(order), bool)
-    for cut in range(1, len(order), 100_000):
-        rows = order[cut - 1:cut + 100_000]
-        new[cut:cut + 100_000] = (strings[rows[1:]] != strings[rows[:-1]]).any(1)
+    for cut in range(1, len(order), 20_000):
+        rows = strings[order[cut - 1:cut + 20_000]]
+        new[cut:cut + 20_000] = (rows[1:] != rows[:-1]).any(1)
     offsets = order - begins[part_of]
-    own = np.stack([documents[part_of], starts[part_of] + offsets], axis=1)
-    place = np.unique(own, axis=0, return_inverse=True)[1].ravel()
-    again = place > first_places(np.cumsum(new), place)
+    place = (np.unique(documents, return_inverse=True)[1][part_of] << 40) + starts[part_of] + offsets
+    again = place > np.minimum.reduceat(place, np.flatnonzero(new))[np.cumsum(new) - 1]
     by_part = np.argsort(part_of[again], kind="stable")
     return np.split(offsets[again][by_part], np.cumsum(np.bincount(part_of[again], minlength=len(parts)))[:-1])
 
 
 def _shared_strings(rows: pa.Table, length: int) -> pa.Table:
-    """Of one bucket's surroundings, which strings start earlier under the same anchor."""
+    """Of one bucket, which strings start earlier: by suffix arrays under the same anchor, or by their hashes."""
+    if rows["bucket"][0].as_py() < 0:
+        seen = seen_in_earlier_slices(rows)
+        return pa.table({"slice": seen["slice"], "seen": pa.nulls(len(seen), pa.list_(pa.int64())),
+                         "offsets": pa.nulls(len(seen), pa.list_(pa.int32())), "strings": seen["hashes"]})
     rows = rows.sort_by("anchor")
     anchors, sizes = rows["anchor"].to_numpy(), np.array([len(b) for b in rows["bytes"].to_pylist()])
     documents, starts = rows["doc_id"].fill_null(-(1 << 63)).to_numpy(), rows["start"].to_numpy()
@@ -156,7 +199,7 @@ def _shared_strings(rows: pa.Table, length: int) -> pa.Table:
             begin = end
     some = np.array([len(f) > 0 for f in found], bool)
     return pa.table({"slice": rows["slice"], "seen": pa.array([[c] for c in rows["content"].to_pylist()], pa.list_(pa.int64())),
-                     "offsets": pa.array(found, pa.list_(pa.int32()))}).filter(pa.array(some))
+                     "offsets": pa.array(found, pa.list_(pa.int32())), "strings": pa.nulls(len(rows), pa.list_(pa.int64()))}).filter(pa.array(some))
 
 
 def _remove(docs: pa.Table, answers: pa.Table, length: int) -> pa.Table:
@@ -166,6 +209,7 @@ def _remove(docs: pa.Table, answers: pa.Table, length: int) -> pa.Table:
     contents = found.content.view(np.int64)
     whole = answers.filter(answers["offsets"].is_null())
     seen = contained(contents, np.sort(flat(whole["seen"], np.int64)[0])) | (places > first_places(contents, places))
+    crowded = np.flatnonzero(~seen & contained(contents, np.sort(flat(whole["crowded"], np.int64)[0])))
     partly = answers.filter(answers["offsets"].is_valid())
     offsets = dict(zip(flat(partly["seen"], np.int64)[0].tolist(), partly["offsets"].to_pylist()))
     texts = [text.as_py().encode() for text in docs["text"]]
@@ -178,6 +222,13 @@ def _remove(docs: pa.Table, answers: pa.Table, length: int) -> pa.Table:
         own = starts[k] + np.array(offsets[int(contents[k])])
         np.add.at(edges, own, 1)
         np.add.at(edges, own + length, -1)
+    if len(crowded):
+        hashes, part_of, own = _string_hashes(_bytes_of(docs, found, crowded, length), length)
+        string_places = places[crowded][part_of] + own
+        again = contained(hashes.view(np.int64), np.sort(flat(whole["strings"], np.int64)[0])) | (string_places > first_places(hashes, string_places))
+        own = starts[crowded][part_of[again]] + own[again]
+        np.add.at(edges, own, 1)
+        np.add.at(edges, own + length, -1)
     gone = np.cumsum(edges) > 0
     begins = np.concatenate([[0], np.cumsum(gone[1:] & ~gone[:-1])]) + gone[0]
     upto = np.concatenate([[0], np.cumsum(gone)])
@@ -190,7 +241,7 @@ def _remove(docs: pa.Table, answers: pa.Table, length: int) -> pa.Table:
                      "n_removed": pa.array(np.diff(upto[first]), pa.int64()), "n_spans": pa.array(spans, pa.int64())})
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> DataFrame:
     """Remove every byte inside a string of ``length`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or in the same one further to
@@ -198,17 +249,21 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     given, as UTF-8, within one text each. Returns doc_id, kept (the bytes left,
     which may end inside a character), n_bytes, n_removed and n_spans (longest
     removed runs) for each row. A null text is empty. Rows that repeat a doc_id are
-    the same document. ``length`` must be over ``ANCHOR_BYTES``.
+    the same document. ``length`` must be over ``ANCHOR_BYTES``. From ``crowd``
+    different surroundings of one anchor on, strings are compared by 64-bit hashes.
     """
     ship_package(docs.sparkSession)
     texts, bits = sliced(docs)
     described = texts.mapInArrow(lambda b: _describe(b, length, bits), "bucket long, slice long, anchors array<int>, contents array<long>")
-    answers = described.groupBy("bucket").applyInArrow(_compare, "slice long, seen array<long>, unclear array<long>")
+    answers = described.groupBy("bucket").applyInArrow(
+        lambda t: _compare(t, crowd), "slice long, seen array<long>, unclear array<long>, crowded array<long>")
     by_slice = texts.groupBy("slice")
     unclear = by_slice.cogroup(answers.groupBy("slice")).applyInArrow(
-        lambda d, a: _unclear_texts(d, a, length, bits), "slice long, doc_id long, start long, anchor long, content long, bytes binary")
-    bucket = F.shiftrightunsigned("anchor", 64 - bits - 2)
-    shared = unclear.groupBy(bucket).applyInArrow(lambda t: _shared_strings(t, length), "slice long, seen array<long>, offsets array<int>")
-    both = answers.select("slice", "seen", F.lit(None).cast("array<int>").alias("offsets")).unionByName(shared)
+        lambda d, a: _unclear_texts(d, a, length, bits),
+        "bucket long, slice long, doc_id long, start long, anchor long, content long, bytes binary, hashes array<long>")
+    shared = unclear.groupBy("bucket").applyInArrow(
+        lambda t: _shared_strings(t, length), "slice long, seen array<long>, offsets array<int>, strings array<long>")
+    both = answers.select("slice", "seen", F.lit(None).cast("array<int>").alias("offsets"), F.lit(None).cast("array<long>").alias("strings"),
+                          "crowded").unionByName(shared.withColumn("crowded", F.lit(None).cast("array<long>")))
     return by_slice.cogroup(both.groupBy("slice")).applyInArrow(
         lambda d, a: _remove(d, a, length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

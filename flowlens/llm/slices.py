@@ -49,11 +49,11 @@ def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def flat(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of lists, and the length of each list."""
+    """All values of a column of lists, and the length of each list; null lists are empty."""
     if not len(column):
         return np.zeros(0, kind), np.zeros(0, np.int64)
     column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).view(kind), column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    return column.flatten().to_numpy(zero_copy_only=False).view(kind), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def contained(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:

@@ -47,6 +47,7 @@ def _lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[int], list[int]
     members: list[list[int]] = [[] for _ in symbols]
     for start, g in enumerate(group):
         members[g].append(start)
+    sizes = [len(m) for m in members]
     below = list(range(-1, len(symbols) - 1))
     above = list(range(1, len(symbols) + 1))
     smaller = [-1] * len(text)
@@ -65,21 +66,29 @@ def _lyndon_groups(text: Sequence[int]) -> tuple[list[int], list[int], list[int]
                 if last >= 0:
                     before[last] = before.get(last, 0) + 1
         descending.append(g)
-        if before:
-            # Suffixes followed by more members of the group are larger, so they move first, right above their old group.
-            moves: dict[tuple[int, int], list[int]] = {}
+        if len(before) == 1:
+            # The commonest case: one suffix moves, unless it is alone in its group already.
+            (start,) = before
+            moves = {(1, group[start]): [start]} if sizes[group[start]] > 1 else {}
+        else:
+            moves = {}
             for start, times in before.items():
                 moves.setdefault((times, group[start]), []).append(start)
-            for times, old in sorted(moves, reverse=True) if len(moves) > 1 else moves:
-                starts = moves[times, old]
-                new = len(members)
-                members.append(starts)
-                for start in starts:
-                    group[start] = new
-                upper = above[old]
-                below.append(old)
-                above.append(upper)
-                above[old] = new
-                below[upper] = new
+        # Suffixes followed by more members of the group are larger, so they move first, right above their old group.
+        for times, old in sorted(moves, reverse=True) if len(moves) > 1 else moves:
+            starts = moves[times, old]
+            if len(starts) == sizes[old]:
+                continue
+            new = len(members)
+            members.append(starts)
+            sizes.append(len(starts))
+            sizes[old] -= len(starts)
+            for start in starts:
+                group[start] = new
+            upper = above[old]
+            below.append(old)
+            above.append(upper)
+            above[old] = new
+            below[upper] = new
         g = below[g]
     return group, smaller, descending[::-1]

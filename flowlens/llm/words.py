@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = (9, 10, 11, 12, 13, 32)
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15 | 1)
 _STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))

@@ -48,8 +48,8 @@ def test_words_equal_plain_search(docs, monkeypatch, slice_documents):
     assert all(r.n_removed == r.n_words - len(r.text.split()) for r in found)
 
 
-@pytest.mark.parametrize("slice_documents", [512, 3])
-def test_bytes_equal_plain_search(docs, monkeypatch, slice_documents):
+@pytest.mark.parametrize("slice_documents, crowd", [(512, 1000), (3, 1000), (3, 3), (512, 1)])
+def test_bytes_equal_plain_search(docs, monkeypatch, slice_documents, crowd):
     monkeypatch.setattr("flowlens.llm.slices.SLICE_DOCUMENTS", slice_documents)
     rows = odd_texts(random.Random(2))
     split = [(d, (t or "").encode()) for d, t in rows]
@@ -57,7 +57,7 @@ def test_bytes_equal_plain_search(docs, monkeypatch, slice_documents):
     for (_, raw), (doc_id, gone) in zip(split, remove_plainly(split, 100)):
         spans = sum(g and not before for g, before in zip(gone, [False, *gone]))
         expected.append((ORDER(doc_id), len(raw), sum(gone), spans, bytes(b for b, g in zip(raw, gone) if not g)))
-    found = byte_repeats.remove_repeats(docs(*rows)).collect()
+    found = byte_repeats.remove_repeats(docs(*rows), crowd=crowd).collect()
     assert sorted((ORDER(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
 
 
