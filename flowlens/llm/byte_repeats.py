@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from flowlens.llm.slices import bucket_bounds, contained, first_places, flat, lists, seen_in_earlier_slices, short_hashes, sliced
 from flowlens.llm.suffix_order import suffix_array
-from flowlens.llm.words import BYTE_CODES, span_hashes, text_slices
+from flowlens.llm.words import BYTE_CODES, mix, span_hashes, text_slices
 from flowlens.session import ship_package
 
 #: Bytes that are hashed to choose and to compare anchors.
@@ -65,7 +65,8 @@ def _surroundings(texts: pa.Array, length: int) -> Surroundings:
         new[1:] = (anchors[1:] != anchors[:-1]) | (text_of[strings[1:]] != text_of[strings[:-1]])
         first = np.flatnonzero(new)
         starts, counts = strings[first], np.diff(np.append(first, len(strings)))
-        parts.append((text_of[starts] + row, starts - bounds[text_of[starts]], counts, hashes[anchors[first]],
+        # The least hashes are all small: mixed again, they spread evenly over the buckets.
+        parts.append((text_of[starts] + row, starts - bounds[text_of[starts]], counts, mix(hashes[anchors[first]]),
                       span_hashes(codes, starts, starts + counts + length - 1)))
     return Surroundings(*map(np.concatenate, zip(*parts)))
 
