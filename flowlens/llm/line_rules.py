@@ -65,8 +65,9 @@ def shared_line_share(docs: DataFrame, host: str, max_share: float, min_document
     """Share of each text that stands in lines common to its host: _text (a hash), host, _share.
 
     Lines are compared in lower case, trimmed, with numbers as 0. A line is common
-    when over ``max_share`` of the host's different texts, and over ``min_documents``,
-    hold it. Copies of one text count once. Has no row for a text without common lines.
+    when over ``max_share`` of the host's different texts hold it; ``min_documents``
+    is a floor against chance matches on small hosts, and over so many texts have to
+    hold it too. Copies of one text count once. Has no row for a text without common lines.
     """
     normal = F.regexp_replace(F.lower(text_or_empty()), "[0-9]+", "0")
     texts = docs.select(F.col(host).alias("_host"), F.xxhash64(text_or_empty()).alias("_text"), F.split(normal, "\n").alias("_lines"))
@@ -84,7 +85,7 @@ def shared_line_share(docs: DataFrame, host: str, max_share: float, min_document
     return hits.groupBy("_host", "_text").agg(F.sum("_chars").alias("_common_chars"))
 
 
-def check_documents(docs: DataFrame, host: str = "source", max_share: float = 0.01, min_documents: int = 50,
+def check_documents(docs: DataFrame, host: str = "source", max_share: float = 0.01, min_documents: int = 3,
                     min_left: float = 0.3, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
     """Judge every document by its own repetition and by the lines it shares with its host.
 

@@ -33,3 +33,11 @@ def test_documents_made_of_shared_lines_go(docs):
     other_host = docs((1, footer.format(1)), source=None)
     assert [r.kept for r in line_rules.check_documents(other_host, min_documents=5).collect()] == [True]
     assert line_rules.check_documents(docs()).count() == 0
+
+
+def test_small_hosts_lose_their_notices(docs):
+    notice = "This page number {} has moved to a new address, please update the links that you have saved."
+    own = lambda k: f"Only text {'abcdefghijklmnopqrstuvwxyz'[k]} of this host has this line, and it is long enough to be kept by itself."
+    rows = [(k, notice.format(k)) for k in range(10)] + [(10 + k, own(k)) for k in range(20)]
+    kept = {r.doc_id: r.kept for r in line_rules.check_documents(docs(*rows)).collect()}
+    assert kept == {k: k >= 10 for k in range(30)}
