@@ -17,13 +17,22 @@ NUMBER_PATTERNS = {
     "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
-    "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b"),
     "local_phone": re.compile(r"(?<![+\w.)-])\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,5}){1,4}(?![\w-])"),
     "national_id": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     "secret": re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{20,}"),
 }
+#: From each possible start, the longest text that an account number could fill.
+IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}))")
+#: Characters of an account number by country. Numbers of other countries may have any length from IBAN_LEAST up.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+IBAN_LEAST = 15
+WORD_END = re.compile(r"(?<=\w)(?!\w)")
 #: Order of kinds in every list of spans.
-KINDS = ("email", *NUMBER_PATTERNS)
+KINDS = ("email", "ip", "card", "phone", "iban", "local_phone", "national_id", "secret")
 #: Score of a confirmed span before its context is read. Spans from 0.5 up are reported.
 BASE_SCORES = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.3, "national_id": 0.3, "secret": 0.3}
 #: Words that raise a span's score by CONTEXT_BONUS when one stands within CONTEXT_CHARS before it.
@@ -56,8 +65,6 @@ def confirmed(kind: str, found: str) -> bool:
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
     if kind == "phone":
         return 9 <= len(digits) <= 15
-    if kind == "iban":
-        return passes_mod_97(found.replace(" ", ""))
     if kind == "local_phone":
         return 7 <= len(digits) <= 12
     if kind == "secret":
@@ -78,12 +85,29 @@ def find_emails(text: str) -> list[tuple[int, int]]:
     return spans
 
 
+def find_ibans(text: str) -> list[tuple[int, int]]:
+    """Account numbers, each as long as its country prescribes, whatever capitals and digits follow."""
+    spans, free = [], 0
+    for match in IBAN.finditer(text):
+        start, longest = match.span(1)
+        length = IBAN_LENGTHS.get(text[start:start + 2])
+        for end in range(longest, start + IBAN_LEAST - 1, -1) if start >= free else ():
+            account = text[start:end].replace(" ", "")
+            if len(account) >= IBAN_LEAST and length in (None, len(account)) and WORD_END.match(text, end) and passes_mod_97(account):
+                spans.append((start, end))
+                free = end
+                break
+    return spans
+
+
 def find_spans(text: str) -> list[dict]:
     """All reported spans by kind, then start: kind, start, end (exclusive) in code points, and score."""
     proposed = [("email", *span) for span in find_emails(text)]
     if re.search("[0-9]", text):
         proposed += [(kind, *m.span()) for kind, pattern in NUMBER_PATTERNS.items() for m in pattern.finditer(text)
                      if confirmed(kind, m.group())]
+        proposed += [("iban", *span) for span in find_ibans(text)]
+        proposed.sort(key=lambda p: KINDS.index(p[0]))
     spans = []
     for kind, start, end in proposed:
         near = CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start)

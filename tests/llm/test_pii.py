@@ -21,6 +21,9 @@ def found(text):
     ("+1 (555) 010-9999", [("phone", "+1 (555) 010-9999")]),
     ("account GB82 WEST 1234 5698 7654 32", [("iban", "GB82 WEST 1234 5698 7654 32")]),
     ("account GB83 WEST 1234 5698 7654 32", []),
+    ("DE89 3704 0044 0532 0130 00 BIC: COBADEFF", [("iban", "DE89 3704 0044 0532 0130 00")]),
+    ("DE89370400440532013000 EUR 500", [("iban", "DE89370400440532013000")]),
+    ("DE89370400440532013000 GB82WEST12345698765432", [("iban", "DE89370400440532013000"), ("iban", "GB82WEST12345698765432")]),
     ("call 555 010 9999 now", [("local_phone", "555 010 9999")]),
     ("in 555 010 9999 now", []),
     ('token = "0123456789abcdef0123456789abcdef"', [("secret", "0123456789abcdef0123456789abcdef")]),
