@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from flowlens.llm.slices import bucket_bounds, contained, first_places, flat, lists, seen_in_earlier_slices, short_hashes, sliced
+from flowlens.llm.slices import (bucket_bounds, contained, first_places, flat, lists, part_starts, seen_earlier, seen_in_earlier_slices,
+                                 short_hashes, sliced)
 from flowlens.llm.suffix_order import suffix_array
 from flowlens.llm.words import BYTE_CODES, mix, span_hashes, text_slices
 from flowlens.session import ship_package
@@ -80,7 +81,7 @@ def _document_places(docs: pa.Table, found: Surroundings) -> np.ndarray:
 def _describe(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
     """For each slice and bucket of anchors: short hashes of anchors, and of what surrounds each."""
     for batch in batches:
-        at = 0
+        batch, at = batch.sort_by("slice"), 0
         for number, rows in groupby(batch.column("slice").to_pylist()):
             count = sum(1 for _ in rows)
             found = _surroundings(batch.column("text").slice(at, count), length)
@@ -91,16 +92,16 @@ def _describe(batches: Iterator[pa.RecordBatch], length: int, bits: int) -> Iter
             bounds = bucket_bounds(anchors, bits)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(1 << bits), pa.int64()), pa.array(np.full(1 << bits, number), pa.int64()),
-                 lists(short_hashes(anchors, bits).view(np.int32), bounds), lists(found.content[chosen].view(np.int64), bounds)],
-                ["bucket", "slice", "anchors", "contents"])
+                 lists(short_hashes(anchors, bits).view(np.int32), bounds), lists(found.content[chosen].view(np.int64), bounds),
+                 part_starts(number, found.content, found.start, chosen, bounds)],
+                ["bucket", "slice", "anchors", "contents", "starts"]).filter(pa.array(np.diff(bounds) > 0))
 
 
 def _compare(rows: pa.Table, crowd: int) -> pa.Table:
     """Of one bucket, for each slice: contents that an earlier slice has, and new ones whose anchor has others too, a few or a crowd."""
     anchors, lengths = flat(rows["anchors"], np.uint32)
     contents, _ = flat(rows["contents"], np.int64)
-    slices = np.repeat(rows["slice"].to_numpy(), lengths)
-    seen = slices > first_places(contents, slices)
+    seen = seen_earlier(rows, "contents")
     order = np.lexsort((contents, anchors))
     new = np.ones(len(order), bool)
     new[1:] = (anchors[order][1:] != anchors[order][:-1]) | (contents[order][1:] != contents[order][:-1])
@@ -148,13 +149,16 @@ def _unclear_texts(docs: pa.Table, answers: pa.Table, length: int, bits: int) ->
         "slice": docs["slice"].take(pa.array(found.text[chosen])), "doc_id": docs["doc_id"].take(pa.array(found.text[chosen])),
         "start": pa.array(found.start[chosen], pa.int64()), "anchor": pa.array(anchors.view(np.int64)),
         "content": pa.array(found.content[chosen].view(np.int64)), "bytes": pa.array(_bytes_of(docs, found, chosen, length), pa.binary()),
-        "hashes": pa.nulls(len(chosen), pa.list_(pa.int64()))})
+        "hashes": pa.nulls(len(chosen), pa.list_(pa.int64())), "starts": pa.nulls(len(chosen), pa.list_(pa.int32()))})
     crowded = _first_with(found, places, answers["crowded"])
     if not len(crowded):
         return rows
-    hashes = np.unique(_string_hashes(_bytes_of(docs, found, crowded, length), length)[0])
-    strings = pa.table({"bucket": pa.array(-1 - np.arange(1 << bits), pa.int64()), "slice": pa.array(np.full(1 << bits, docs["slice"][0].as_py()), pa.int64()),
-                        "hashes": lists(hashes.view(np.int64), bucket_bounds(hashes, bits))})
+    strings, part_of, offsets = _string_hashes(_bytes_of(docs, found, crowded, length), length)
+    hashes, first = np.unique(strings, return_index=True)
+    number, bounds = docs["slice"][0].as_py(), bucket_bounds(hashes, bits)
+    strings = pa.table({"bucket": pa.array(-1 - np.arange(1 << bits), pa.int64()), "slice": pa.array(np.full(1 << bits, number), pa.int64()),
+                        "hashes": lists(hashes.view(np.int64), bounds),
+                        "starts": part_starts(number, strings, found.start[crowded][part_of] + offsets, first, bounds)})
     return pa.concat_tables([rows, strings], promote_options="default")
 
 
@@ -255,13 +259,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
     """
     ship_package(docs.sparkSession)
     texts, bits = sliced(docs)
-    described = texts.mapInArrow(lambda b: _describe(b, length, bits), "bucket long, slice long, anchors array<int>, contents array<long>")
+    described = texts.mapInArrow(lambda b: _describe(b, length, bits), "bucket long, slice long, anchors array<int>, contents array<long>, starts array<int>")
     answers = described.groupBy("bucket").applyInArrow(
         lambda t: _compare(t, crowd), "slice long, seen array<long>, unclear array<long>, crowded array<long>")
     by_slice = texts.groupBy("slice")
     unclear = by_slice.cogroup(answers.groupBy("slice")).applyInArrow(
         lambda d, a: _unclear_texts(d, a, length, bits),
-        "bucket long, slice long, doc_id long, start long, anchor long, content long, bytes binary, hashes array<long>")
+        "bucket long, slice long, doc_id long, start long, anchor long, content long, bytes binary, hashes array<long>, starts array<int>")
     shared = unclear.groupBy("bucket").applyInArrow(
         lambda t: _shared_strings(t, length), "slice long, seen array<long>, offsets array<int>, strings array<long>")
     both = answers.select("slice", "seen", F.lit(None).cast("array<int>").alias("offsets"), F.lit(None).cast("array<long>").alias("strings"),

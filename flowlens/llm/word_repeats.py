@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flowlens.llm.slices import bucket_bounds, contained, first_places, flat, lists, seen_in_earlier_slices, short_hashes, sliced
+from flowlens.llm.slices import bucket_bounds, contained, first_places, flat, lists, part_starts, seen_in_earlier_slices, short_hashes, sliced
 from flowlens.llm.words import run_hashes, text_slices, word_hashes
 from flowlens.session import ship_package
 
@@ -42,7 +42,7 @@ def _blocks_and_windows(texts: pa.Array, block: int) -> tuple[np.ndarray, ...]:
 def _index_and_probes(batches: Iterator[pa.RecordBatch], block: int, bits: int) -> Iterator[pa.RecordBatch]:
     """For each slice and bucket: short hashes of reference blocks, and of all windows, which probe them."""
     for batch in batches:
-        at = 0
+        batch, at = batch.sort_by("slice"), 0
         for number, rows in groupby(batch.column("slice").to_pylist()):
             count = sum(1 for _ in rows)
             _, _, _, windows, reference = _blocks_and_windows(batch.column("text").slice(at, count), block)
@@ -53,7 +53,7 @@ def _index_and_probes(batches: Iterator[pa.RecordBatch], block: int, bits: int)
             buckets = np.arange(1 << bits)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(buckets, pa.int64()), pa.array(np.full(len(buckets), number), pa.int64()), *columns],
-                ["bucket", "slice", "blocks", "probes"])
+                ["bucket", "slice", "blocks", "probes"]).filter(pa.array(np.diff(bucket_bounds(hashes, bits)) > 0))
 
 
 def _hits(rows: pa.Table, bits: int) -> pa.Table:
@@ -79,11 +79,14 @@ def _runs_at_hits(docs: pa.Table, hits: pa.Table, block: int, length: int, bits:
     upto[starts[hit] + 1] = 1
     upto = np.cumsum(upto)
     runs, found = run_hashes(hashes, first, length)
-    found = np.unique(found[upto[runs + length - block + 1] > upto[runs]])
-    bounds = bucket_bounds(found, bits)
-    numbers = np.full(1 << bits, docs["slice"][0].as_py() if len(docs) else 0)
-    return pa.table({"bucket": pa.array(np.arange(1 << bits), pa.int64()), "slice": pa.array(numbers, pa.int64()),
-                     "hashes": lists(found.view(np.int64), bounds)})
+    held = upto[runs + length - block + 1] > upto[runs]
+    runs, found = runs[held], found[held]
+    hashes, chosen = np.unique(found, return_index=True)
+    bounds = bucket_bounds(hashes, bits)
+    number = docs["slice"][0].as_py() if len(docs) else 0
+    starts = runs - first[np.searchsorted(first, runs, "right") - 1]
+    return pa.table({"bucket": pa.array(np.arange(1 << bits), pa.int64()), "slice": pa.array(np.full(1 << bits, number), pa.int64()),
+                     "hashes": lists(hashes.view(np.int64), bounds), "starts": part_starts(number, found, starts, chosen, bounds)})
 
 
 def _remove(docs: pa.Table, seen: pa.Table, length: int) -> pa.Table:
@@ -123,7 +126,7 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     hits = probes.groupBy("bucket").applyInArrow(lambda t: _hits(t, bits), "slice long, hits array<long>")
     by_slice = texts.groupBy("slice")
     runs = by_slice.cogroup(hits.groupBy("slice")).applyInArrow(
-        lambda d, h: _runs_at_hits(d, h, block, length, bits), "bucket long, slice long, hashes array<long>")
+        lambda d, h: _runs_at_hits(d, h, block, length, bits), "bucket long, slice long, hashes array<long>, starts array<int>")
     seen = runs.groupBy("bucket").applyInArrow(seen_in_earlier_slices, "slice long, hashes array<long>")
     return by_slice.cogroup(seen.groupBy("slice")).applyInArrow(
         lambda d, s: _remove(d, s, length), "doc_id long, text string, n_words long, n_removed long")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from flowlens.llm import byte_repeats, word_repeats
+from flowlens.llm.slices import sliced
 from flowlens.llm.suffix_order import suffix_array
 
 ORDER = lambda doc_id: -1 if doc_id is None else doc_id
@@ -37,7 +38,7 @@ def odd_texts(rng):
     return list(zip(ids, texts)) + [(3, texts[0]), (3, texts[0])]
 
 
-@pytest.mark.parametrize("slice_documents", [512, 3])
+@pytest.mark.parametrize("slice_documents", [512, 3, 1])
 def test_words_equal_plain_search(docs, monkeypatch, slice_documents):
     monkeypatch.setattr("flowlens.llm.slices.SLICE_DOCUMENTS", slice_documents)
     rows = odd_texts(random.Random(1))
@@ -48,7 +49,7 @@ def test_words_equal_plain_search(docs, monkeypatch, slice_documents):
     assert all(r.n_removed == r.n_words - len(r.text.split()) for r in found)
 
 
-@pytest.mark.parametrize("slice_documents, crowd", [(512, 1000), (3, 1000), (3, 3), (512, 1)])
+@pytest.mark.parametrize("slice_documents, crowd", [(512, 1000), (3, 1000), (3, 3), (512, 1), (1, 1000), (1, 1)])
 def test_bytes_equal_plain_search(docs, monkeypatch, slice_documents, crowd):
     monkeypatch.setattr("flowlens.llm.slices.SLICE_DOCUMENTS", slice_documents)
     rows = odd_texts(random.Random(2))
@@ -61,6 +62,23 @@ def test_bytes_equal_plain_search(docs, monkeypatch, slice_documents, crowd):
     assert sorted((ORDER(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
 
 
+def test_slices_hold_few_rows_however_ids_are_spaced(docs, monkeypatch):
+    monkeypatch.setattr("flowlens.llm.slices.SLICE_DOCUMENTS", 8)
+    monkeypatch.setattr("flowlens.llm.slices.SLICE_BYTES", 1000)
+    ids = [*range(40), *range(1 << 33, (1 << 33) + 40), (1 << 63) - 1, *[None] * 40]
+    rows = [(doc_id, f"text {k} " + "x" * (300 if k < 20 else 0)) for k, doc_id in enumerate(ids)]
+    texts = sliced(docs(*rows))[0].collect()
+    assert len(texts) == len(rows)
+    by_slice = {}
+    for row in texts:
+        by_slice.setdefault(row.slice, []).append(row)
+    # Rows without an id are dealt by hash, so their slices are only about as full as others.
+    assert all(len(held) <= (8 if held[0].doc_id is not None else 20) for held in by_slice.values())
+    assert all(sum(len(row.text) for row in held) <= 1000 for held in by_slice.values())
+    in_order = [ORDER(row.doc_id) for number in sorted(by_slice) for row in sorted(by_slice[number], key=lambda r: ORDER(r.doc_id))]
+    assert in_order == sorted(in_order)
+
+
 def test_empty_tables(docs):
     assert word_repeats.remove_repeats(docs()).count() == 0
     assert byte_repeats.remove_repeats(docs()).count() == 0
