@@ -35,7 +35,7 @@ WORD_END = re.compile(r"(?<=\w)(?!\w)")
 KINDS = ("email", "ip", "card", "phone", "iban", "local_phone", "national_id", "secret")
 #: Score of a confirmed span before its context is read. Spans from 0.5 up are reported.
 BASE_SCORES = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.3, "national_id": 0.3, "secret": 0.3}
-#: Words that raise a span's score by CONTEXT_BONUS when one stands within CONTEXT_CHARS before it.
+#: Words that raise a span's score by CONTEXT_BONUS when one stands within CONTEXT_CHARS before or after it.
 CONTEXT_WORDS = {
     "email": "mail|contact", "ip": "ip|address|host|server", "card": "card|visa|credit|payment", "phone": "phone|tel|call|mobile|fax",
     "iban": "iban|account|bank", "local_phone": "phone|tel|call|mobile|fax|telefon|t[eé]l[eé]fono?",
@@ -100,6 +100,15 @@ def find_ibans(text: str) -> list[tuple[int, int]]:
     return spans
 
 
+def has_context(kind: str, text: str, start: int, end: int) -> bool:
+    """Whether a context word stands whole within CONTEXT_CHARS on either side of a span."""
+    if CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start):
+        return True
+    # One character more is searched, to see whether a word at the edge goes on.
+    after = CONTEXT[kind].search(text, end, end + CONTEXT_CHARS + 1)
+    return after is not None and after.end() <= end + CONTEXT_CHARS
+
+
 def find_spans(text: str) -> list[dict]:
     """All reported spans by kind, then start: kind, start, end (exclusive) in code points, and score."""
     proposed = [("email", *span) for span in find_emails(text)]
@@ -110,8 +119,7 @@ def find_spans(text: str) -> list[dict]:
         proposed.sort(key=lambda p: KINDS.index(p[0]))
     spans = []
     for kind, start, end in proposed:
-        near = CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start)
-        score = min(1.0, BASE_SCORES[kind] + (CONTEXT_BONUS if near else 0.0))
+        score = min(1.0, BASE_SCORES[kind] + (CONTEXT_BONUS if has_context(kind, text, start, end) else 0.0))
         if score >= 0.5:
             spans.append({"kind": kind, "start": start, "end": end, "score": score})
     return spans

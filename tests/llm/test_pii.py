@@ -26,6 +26,9 @@ def found(text):
     ("DE89370400440532013000 GB82WEST12345698765432", [("iban", "DE89370400440532013000"), ("iban", "GB82WEST12345698765432")]),
     ("call 555 010 9999 now", [("local_phone", "555 010 9999")]),
     ("in 555 010 9999 now", []),
+    ("555 010 9999 (mobile)", [("local_phone", "555 010 9999")]),
+    ("078-05-1120 (SSN)", [("national_id", "078-05-1120")]),
+    ("555 010 9999" + " " * 37 + "telling", []),
     ('token = "0123456789abcdef0123456789abcdef"', [("secret", "0123456789abcdef0123456789abcdef")]),
     ("", []), ("plain words only", [])])
 def test_spans(text, expected):
