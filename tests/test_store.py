@@ -11,7 +11,7 @@ from flowlens.session import scratch_path
 from flowlens.sources.packets import read_packets
 from flowlens.sources.store import append_batch, read_audit_log, read_store
 from flowlens.sources.tables import read_table
-from flowlens.streaming.records import DASHBOARD_SCHEMA, dashboard_writer, read_snapshot
+from flowlens.streaming.records import DASHBOARD_SCHEMA, LATEST_STATUS_SCHEMA, dashboard_writer, latest_status_writer, read_snapshot
 from tests.conftest import data_dir
 
 
@@ -72,6 +72,16 @@ def test_every_trigger_writes_a_dashboard_row(spark, tmp_path):
         assert (row.total_records, row.active_alerts) == (total, 1)
 
 
+def test_alert_requests_are_stored_as_rows_and_count_once(spark, tmp_path):
+    write = latest_status_writer(str(tmp_path / "requests"), str(tmp_path / "latest"))
+    triggers = [[(1, k, "NEW") for k in range(50)] * 2, [(1, 49, "NEW"), (1, 50, "RESOLVED"), (2, 7, "NEW")]]
+    for batch_id in (0, 1, 1):
+        write(spark.createDataFrame(triggers[batch_id], "alert_id long, update_seq long, norm_status string"), batch_id)
+    latest = read_snapshot(spark, str(tmp_path / "latest"), LATEST_STATUS_SCHEMA)
+    assert sorted(map(tuple, latest.collect())) == [(1, "RESOLVED", 51, 50), (2, "NEW", 1, 7)]
+    assert spark.read.parquet(str(tmp_path / "requests")).count() == 53
+
+
 @pytest.mark.parametrize("payload, reason, names", [
     ("[1]", "not_object", []), ('{"features": {}}', "missing", None), ("not json", "not_object", [])])
 def test_feature_verdicts_say_why(spark, payload, reason, names):
