@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowlens.llm import byte_bpe, byte_repeats, jaccard_join, line_rules, main_text, mixing, pii, quality, top_scores, word_repeats
+from flowlens.llm import (byte_bpe, byte_repeats, jaccard_join, line_rules, main_text, mixing, pii, quality, token_files, top_scores, whitening,
+                          word_repeats)
 from flowlens.llm.labelled_pages import labelled_pages
 from flowlens.llm.tables import read
+from flowlens.session import scratch_path
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +82,16 @@ def remove_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Documents without strings of 100 bytes and more that stand earlier: bytes and spans removed, and a digest of the rest."""
     cleaned = byte_repeats.remove_repeats(read(spark, root, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def store_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents as read back from token files: where their ids start, how many there are, and a checksum."""
+    folder, path = tokenizers or os.environ["TOKENIZER_DIR"], scratch_path(spark, "token-files")
+    token_files.write_token_files(read(spark, root, "documents").select("doc_id", "text"), os.path.join(folder, "byte_bpe_50k.json"), path, end_id=2)
+    return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The sixteen leading components of every vector, scaled to variance one."""
+    vectors = read(spark, root, "embeddings").select(F.col("vec_id").alias("id"), whitening.scaled("embedding").alias("vector"))
+    return whitening.whiten(vectors, 16).withColumnRenamed("id", "vec_id")
