@@ -24,6 +24,8 @@ from flowlens.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts of texts remembered with their ids; the memory is emptied when it is full.
 REMEMBERED_PARTS = 300_000
+#: Texts split before their new parts are encoded.
+TEXTS_TOGETHER = 200
 #: Characters that stand for the 256 bytes: letters that sentencepiece treats as plain.
 BYTE_CHARACTERS = "".join(chr(0x4E00 + b) for b in range(256))
 
@@ -68,17 +70,21 @@ class Codec:
         """Remember the ids of parts. One that is itself an entry is that entry."""
         raw = [part.encode() for part in parts]
         rest = [k for k, r in enumerate(raw) if r not in self.whole]
-        ids = self.pieces.encode([raw[k].decode("latin-1").translate(BYTE_CHARACTERS) for k in rest])
+        ids = self.pieces.encode([raw[k].decode("latin-1").translate(BYTE_CHARACTERS) for k in rest], num_threads=1)
         self.known.update(zip(parts, (self.whole.get(r) for r in raw)))
         self.known.update((parts[k], np.array(i, dtype="<u4").tobytes()) for k, i in zip(rest, ids))
 
-    def encode(self, text: str) -> np.ndarray:
-        parts = self.split.findall(text)
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; parts not met before are encoded in one call for all texts."""
+        split = [self.split.findall(text) for text in texts]
         if len(self.known) > REMEMBERED_PARTS:
             self.known.clear()
-        if missing := set(parts).difference(self.known):
+        if missing := set().union(*split).difference(self.known):
             self._learn(list(missing))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype="<u4")
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype="<u4") for parts in split]
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(self.entries[ids])
@@ -87,13 +93,11 @@ class Codec:
 def _encode_batches(batches: Iterator[pa.RecordBatch], entries, text: str, ids: bool) -> Iterator[pa.RecordBatch]:
     codec = Codec(entries.value)
     for batch in batches:
-        found, counts, digests, decoded = [], [], [], []
-        for value in batch.column(text):
-            tokens = codec.encode(value.as_py() or "")
-            found.append(tokens)
-            counts.append(len(tokens))
-            digests.append(hashlib.sha256(tokens).hexdigest())
-            decoded.append(hashlib.sha256(codec.decode(tokens)).hexdigest())
+        found = [tokens for first in range(0, len(batch), TEXTS_TOGETHER)
+                 for tokens in codec.encode_all([value or "" for value in batch.column(text)[first:first + TEXTS_TOGETHER].to_pylist()])]
+        counts = [len(tokens) for tokens in found]
+        digests = [hashlib.sha256(tokens).hexdigest() for tokens in found]
+        decoded = [hashlib.sha256(codec.decode(tokens)).hexdigest() for tokens in found]
         columns = [*batch.columns, pa.array(counts, pa.int64()), pa.array(digests), pa.array(decoded)]
         names = [*batch.schema.names, "n_tokens", "ids_sha256", "decoded_sha256"]
         if ids:
