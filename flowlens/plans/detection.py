@@ -16,7 +16,7 @@ from flowlens.operators.windows import window_traffic_stats
 from flowlens.schemas import FEATURE_COLUMNS, TRAFFIC_COLUMNS
 from flowlens.session import scratch_path
 from flowlens.sources.packets import normalize_packets, packet_counts, read_packets
-from flowlens.sources.store import append_batch, batch_identity, next_id, read_audit_log, write_audit_log as write_audit_lines
+from flowlens.sources.store import allot_ids, append_batch, batch_identity, read_audit_log, write_audit_log as write_audit_lines
 from flowlens.sources.tables import read_table
 
 DETECTOR_MODEL = "decision_tree"
@@ -175,15 +175,15 @@ def detect_capture_job(packets_raw: DataFrame, subnets: DataFrame, bundle: model
                        ingest_time=None, audit: bool = False, batch_id: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Score a capture, append its traffic records and alerts, optionally audit; (records, summary).
 
-    The capture's flows name its batch, so a repeated run replaces its own records
-    and other captures stay. Ids go on from those stored already.
+    The capture's flows name its batch, so a repeated run replaces its own records,
+    under the ids they had, and other captures stay.
     """
     analyzed = analyze_packets(normalize_packets(packets_raw), subnets, require_flow_features(bundle))
     analyzed = analyzed.checkpoint(eager=True)
     if ingest_time is None:
         ingest_time = analyzed.agg(F.max("end_ts")).first()[0]
     batch_id = batch_id or batch_identity(analyzed, ["flow_id", "segment", "end_ts", "packet_count"])
-    first_id = next_id(analyzed.sparkSession, f"{store}/traffic_records", batch_id)
+    first_id = allot_ids(analyzed.sparkSession, store, batch_id, analyzed.count())
     records = traffic_rows(analyzed, ingest_time, first_id).checkpoint(eager=True)
     append_batch(records, f"{store}/traffic_records", batch_id)
     append_batch(traffic.new_alerts(records), f"{store}/alerts", batch_id)

@@ -39,16 +39,6 @@ def derive_alerts(spark: SparkSession, root: str) -> DataFrame:
     return ops.derive_alerts(_t(spark, root, "traffic_records"))
 
 
-def apply_alert_updates(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Current status of every alert after the requested changes; the merged alerts and the rejects are written to new folders."""
-    updates = read_table(spark, root, "alert_updates", ALERT_UPDATE_SCHEMA)
-    current, merged, rejects = ops.apply_alert_updates(_t(spark, root, "alerts"), updates)
-    store = store or scratch_path(spark, "alert-store")
-    merged.write.parquet(f"{store}/alerts")
-    rejects.write.parquet(f"{store}/rejects")
-    return current
-
-
 def recent_traffic(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
     """Newest traffic records first."""
     return ops.newest_first(_t(spark, root, "traffic_records").select(*TRAFFIC_COLUMNS), limit)

@@ -80,6 +80,9 @@ ALERT_COLUMNS = [
     "destination_ip", "status", "record_id",
 ]
 
+ALERT_SCHEMA = ("id bigint, timestamp timestamp, alert_type string, risk_level string, message string, source_ip string, "
+                "destination_ip string, status string, record_id bigint")
+
 ALERT_UPDATE_SCHEMA = T.StructType([
     T.StructField("update_seq", T.LongType()),
     T.StructField("alert_id", T.LongType()),

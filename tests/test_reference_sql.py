@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlens.plans import flows, reference_sql, traffic
+from flowlens.plans import flows, monitoring, reference_sql, traffic
 from tests.conftest import data_dir
 from tests.sql_check import assert_same_rows, duckdb_frame
 
@@ -15,7 +15,9 @@ QUERIES = {
     "source_ip_entropy": flows.source_ip_entropy,
     "derive_alerts": traffic.derive_alerts,
     "ingest_records": traffic.ingest_records,
-    "apply_alert_updates": traffic.apply_alert_updates,
+    "apply_alert_updates": monitoring.apply_alert_updates,
+    "reconcile_alerts": monitoring.reconcile_alerts,
+    "attack_incidents": monitoring.attack_incidents,
     "recent_traffic": traffic.recent_traffic,
     "recent_alerts": traffic.recent_alerts,
     "dashboard_summary": traffic.dashboard_summary,
