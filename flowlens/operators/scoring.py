@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.ip import let
-from flowlens.operators.traffic import NUMBER_TEXT, json_field, json_kind
+from flowlens.operators.traffic import NON_FINITE_MARK, accept_repeated_keys, json_field, json_kind, number_of_text, parse_document
 from flowlens.schemas import FEATURES
 
-NON_FINITE_MARK = "\u0000"
 # Everything up to the next bare literal, taking quoted strings as a whole, then the literal.
 _BARE_NON_FINITE = r'\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!Infinity))*+)(-?Infinity|NaN)'
 # The marker as a JSON escape inside a regex replacement (a backslash is doubled there).
@@ -25,7 +24,7 @@ _ESCAPED_MARK = "\\\\u0000"
 def parse_payload(text: Column) -> Column:
     """VARIANT of a JSON text, tolerating bare NaN and Infinity literals; null when malformed."""
     quoted = F.regexp_replace(text, _BARE_NON_FINITE, '$1"' + _ESCAPED_MARK + '$2"')
-    return F.try_parse_json(quoted)
+    return parse_document(quoted)
 
 
 def _feature_value(value: Column) -> Column:
@@ -37,7 +36,7 @@ def _feature_value(value: Column) -> Column:
     number = (F.when(kind == "number", F.try_variant_get(value, "$", "double"))
                .when(marked, bare.try_cast("double"))
                .when(kind == "boolean", F.try_variant_get(value, "$", "boolean").cast("double"))
-               .when((kind == "string") & F.trim(text).rlike(NUMBER_TEXT), F.trim(text).try_cast("double")))
+               .when(kind == "string", number_of_text(text)))
     state = (F.when(kind == "absent", F.lit("missing"))
               .when(kind == "null", F.lit("null"))
               .when(number.isNull(), F.lit("non_numeric"))
@@ -106,7 +105,7 @@ def feature_verdicts(payloads: DataFrame, payload_col: str = "payload") -> DataF
                                           F.struct(F.lit(None).cast("string").alias("reason"), nothing.alias("names")))))
         return F.struct(verdict.alias("verdict"), F.array(*[s[f"f{i}"]["value"] for i in range(len(FEATURES))]).alias("vector"))
 
-    df = payloads.withColumn("_fv", let(_cells(F.col(payload_col)), with_cells))
+    df = accept_repeated_keys(payloads).withColumn("_fv", let(_cells(F.col(payload_col)), with_cells))
     reason = F.col("_fv.verdict.reason")
     return df.select(*[c for c in payloads.columns if c != payload_col], reason.isNull().alias("accepted"), reason.alias("reason"),
                      F.col("_fv.verdict.names").alias("names"), F.when(reason.isNull(), F.col("_fv.vector")).alias("vector"))
@@ -118,7 +117,7 @@ def validate_features(payloads: DataFrame, payload_col: str = "payload") -> Data
     All missing names are reported together; otherwise the first feature, in
     canonical order, that is null, non-numeric, NaN or infinite.
     """
-    df = payloads.withColumn("_chk", _checked(F.col(payload_col)))
+    df = accept_repeated_keys(payloads).withColumn("_chk", _checked(F.col(payload_col)))
     return df.select(*payloads.columns, F.col("_chk.error").alias("error"),
                      F.col("_chk.error").isNull().alias("ok"),
                      *[F.col(f"_chk.v{i}").alias(name) for i, (_, name) in enumerate(FEATURES)])
@@ -133,7 +132,7 @@ def align_features(payloads: DataFrame, payload_col: str = "payload") -> DataFra
                            for i in range(len(FEATURES))])
         return F.struct(error.alias("error"), F.when(error.isNull(), vector).alias("vector"))
 
-    df = payloads.withColumn("_al", let(_cells(F.col(payload_col)), with_cells))
+    df = accept_repeated_keys(payloads).withColumn("_al", let(_cells(F.col(payload_col)), with_cells))
     keep = [c for c in payloads.columns if c != payload_col]
     return df.select(*keep, F.col("_al.error").isNull().alias("ok"), F.col("_al.vector").alias("vector"),
                      F.col("_al.error").alias("error"))
@@ -154,7 +153,7 @@ def align_with_medians(payloads: DataFrame, medians: dict[str, float], payload_c
             total = total + f
         return F.struct(s["is_obj"].alias("is_obj"), F.array(*vals).alias("vector"), total.alias("filled"))
 
-    df = payloads.withColumn("_am", let(_cells(F.col(payload_col)), with_cells))
+    df = accept_repeated_keys(payloads).withColumn("_am", let(_cells(F.col(payload_col)), with_cells))
     keep = [c for c in payloads.columns if c != payload_col]
     return df.where(F.col("_am.is_obj")).select(*keep, F.col("_am.vector").alias("vector"),
                                                 F.col("_am.filled").cast("int").alias("filled"))

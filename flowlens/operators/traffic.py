@@ -1,7 +1,7 @@
 """Stored traffic and alert tables: ingest, alert rules, status updates and dashboard queries.
 
 Everything here is a whole-table DataFrame query.  Posted JSON is parsed with
-``try_parse_json`` into a VARIANT, which keeps each value's JSON type, so a
+``parse_document`` into a VARIANT, which keeps each value's JSON type, so a
 number and a numeric string can be told apart without Python.
 """
 
@@ -19,6 +19,33 @@ REQUIRED_RECORD_KEYS = ("source_ip", "destination_ip", "prediction", "risk_level
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 NUMBER_TEXT = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*$"
 MAX_PAGE_LIMIT = 500
+NON_FINITE_MARK = "\u0000"
+
+
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, in whose session JSON objects may repeat a key from now on: the last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
+def parse_document(text: Column) -> Column:
+    """VARIANT of a text that is one JSON value and nothing more; else null.
+
+    The parser stops at the end of a value. So the text is parsed as the first of two
+    array elements, and the second must come right behind it.
+    """
+    def first_of_two(pair: Column) -> Column:
+        alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), first_of_two)
+
+
+def number_of_text(text: Column) -> Column:
+    """Numeric text, trimmed of white space, as a double: decimal, or nan, inf or infinity in any case, signed or not; else null."""
+    bare = F.lower(strip_ws(text))
+    word = F.regexp_replace(bare, "^[+-]", "")
+    size = F.when(word == "nan", float("nan")).when(word.isin("inf", "infinity"), F.when(bare.startswith("-"), float("-inf")).otherwise(float("inf")))
+    return F.when(text.rlike(NUMBER_TEXT), F.coalesce(size, bare.try_cast("double")))
 
 
 def json_path(key: str) -> str:
@@ -44,7 +71,8 @@ def json_kind(value: Column) -> Column:
 
 
 def _as_text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
+    """The text of a value; a bare NaN or Infinity, which payloads carry as marked text, loses its mark."""
+    return F.ltrim(F.try_variant_get(value, "$", "string"), F.lit(NON_FINITE_MARK))
 
 
 def read_integer(value: Column, kind: Column, sql_type: str) -> Column:
@@ -58,16 +86,15 @@ def read_integer(value: Column, kind: Column, sql_type: str) -> Column:
 
 def read_number(value: Column, kind: Column) -> Column:
     """A JSON number or numeric text as double; else null."""
-    text = strip_ws(_as_text(value))
     return (F.when(kind == "number", F.try_variant_get(value, "$", "double"))
-             .when((kind == "string") & text.rlike(NUMBER_TEXT), text.try_cast("double")))
+             .when(kind == "string", number_of_text(_as_text(value))))
 
 
 OPTIONAL_READERS = (("source_port", "int"), ("destination_port", "int"), ("packet_count", "bigint"),
                     ("flow_duration", None), ("confidence", None))
 
 
-def _field_reading(doc: Column, key: str, sql_type: str | None) -> Column:
+def field_reading(doc: Column, key: str, sql_type: str | None) -> Column:
     """struct(kind, value) of one top-level key, the value read as integer or number."""
     def with_value(v: Column) -> Column:
         kind = json_kind(v)
@@ -76,7 +103,8 @@ def _field_reading(doc: Column, key: str, sql_type: str | None) -> Column:
     return let(json_field(doc, key), with_value)
 
 
-def _text_reading(doc: Column, key: str) -> Column:
+def text_reading(doc: Column, key: str) -> Column:
+    """struct(kind, value) of one top-level key, the value read as text."""
     def with_value(v: Column) -> Column:
         return F.struct(json_kind(v).alias("kind"), _as_text(v).alias("value"))
     return let(json_field(doc, key), with_value)
@@ -86,8 +114,8 @@ def _parsed_record(body: Column) -> Column:
     """One struct per post: object test, required texts, optional readings and the reject reason."""
     def with_doc(doc: Column) -> Column:
         is_obj = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-        texts = {k: _text_reading(doc, k) for k in REQUIRED_RECORD_KEYS + ("protocol",)}
-        numbers = {k: _field_reading(doc, k, t) for k, t in OPTIONAL_READERS}
+        texts = {k: text_reading(doc, k) for k in REQUIRED_RECORD_KEYS + ("protocol",)}
+        numbers = {k: field_reading(doc, k, t) for k, t in OPTIONAL_READERS}
         fields = F.struct(is_obj.alias("is_obj"), *[c.alias(k) for k, c in texts.items()],
                           *[c.alias(k) for k, c in numbers.items()])
 
@@ -102,13 +130,13 @@ def _parsed_record(body: Column) -> Column:
 
         return let(fields, with_fields)
 
-    return let(F.try_parse_json(body), with_doc)
+    return let(parse_document(body), with_doc)
 
 
 def parse_records(posts: DataFrame, body_col: str = "body") -> DataFrame:
     """Parse posted monitoring records; adds typed fields and a ``reason`` (null when accepted)."""
     names = ["reason", *REQUIRED_RECORD_KEYS, "protocol", *[k for k, _ in OPTIONAL_READERS]]
-    df = posts.withColumn("_rec", _parsed_record(F.col(body_col)))
+    df = accept_repeated_keys(posts).withColumn("_rec", _parsed_record(F.col(body_col)))
     return df.select(*posts.columns, *[F.col(f"_rec.{n}").alias(n) for n in names])
 
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.ip import let
 from flowlens.functions.numeric import finite_or_null
 from flowlens.functions.stats import exact_medians, positions
 from flowlens.operators import models, selection, split, traffic
 from flowlens.operators.flows import flows_with_features
 from flowlens.operators.scoring import align_features as align_features_op
 from flowlens.operators.scoring import align_with_medians as align_with_medians_op
-from flowlens.operators.scoring import feature_verdicts, validate_features, verdict_columns
+from flowlens.operators.scoring import feature_verdicts, parse_payload, validate_features, verdict_columns
 from flowlens.operators.windows import window_traffic_stats
 from flowlens.schemas import FEATURE_COLUMNS, TRAFFIC_COLUMNS
-from flowlens.session import scratch_path
+from flowlens.session import checkpoint_root, scratch_path
 from flowlens.sources.packets import normalize_packets, packet_counts, read_packets
 from flowlens.sources.store import allot_ids, append_batch, batch_identity, read_audit_log, write_audit_log as write_audit_lines
 from flowlens.sources.tables import read_table
@@ -87,26 +88,29 @@ def score_flows(spark: SparkSession, root: str) -> DataFrame:
     return out.select("submission_id", "label", "prediction", "risk_level", "confidence", "prob_normal", "prob_ddos")
 
 
+FLOW_TEXTS = {"source_ip": "127.0.0.1", "destination_ip": "10.0.0.1", "protocol": "TCP"}
+FLOW_NUMBERS = {"source_port": "int", "destination_port": "int", "packet_count": "bigint", "flow_duration": None}
+
+
+def _flow_fields(doc: Column) -> Column:
+    """The flow's own fields at the top level of a payload, and ``unreadable``, which names the first that can't be read."""
+    def with_readings(f: Column) -> Column:
+        absent = lambda key: f[key]["kind"].isin("absent", "null")
+        unreadable = [F.when(~absent(key) & f[key]["value"].isNull(), F.lit(f"unreadable {key}")) for key in FLOW_NUMBERS]
+        return F.struct(F.coalesce(*unreadable).alias("unreadable"),
+                        *[F.when(absent(key), F.lit(default)).otherwise(f[key]["value"]).alias(key) for key, default in FLOW_TEXTS.items()],
+                        *[f[key]["value"].alias(key) for key in FLOW_NUMBERS])
+
+    return let(F.struct(*[traffic.text_reading(doc, key).alias(key) for key in FLOW_TEXTS],
+                        *[traffic.field_reading(doc, key, kind).alias(key) for key, kind in FLOW_NUMBERS.items()]), with_readings)
+
+
 def analyze_submissions(submissions: DataFrame, bundle: models.Bundle) -> tuple[DataFrame, DataFrame]:
     """(sample traffic rows, rejects): validate, read optional flow fields, score."""
-    checked = validate_features(submissions)
-    doc = F.col("_doc")
-    df = checked.withColumn("_doc", F.try_parse_json(F.col("payload")))
-    for key, default in (("source_ip", "127.0.0.1"), ("destination_ip", "10.0.0.1"), ("protocol", "TCP")):
-        v = traffic.json_field(doc, key)
-        df = df.withColumn(key, F.when(traffic.json_kind(v).isin("absent", "null"), F.lit(default))
-                           .otherwise(F.try_variant_get(v, "$", "string")))
-    reasons = []
-    for key, reader, kind in (("source_port", traffic.read_integer, "int"),
-                              ("destination_port", traffic.read_integer, "int"),
-                              ("packet_count", traffic.read_integer, "bigint"),
-                              ("flow_duration", traffic.read_number, None)):
-        v = traffic.json_field(doc, key)
-        k = traffic.json_kind(v)
-        value = reader(v, k, kind) if kind else reader(v, k)
-        df = df.withColumn(key, value)
-        reasons.append(F.when(~k.isin("absent", "null") & F.col(key).isNull(), F.lit(f"unreadable {key}")))
-    df = df.withColumn("reason", F.coalesce(F.col("error"), *reasons))
+    checked = validate_features(submissions).withColumn("_flow", let(parse_payload(F.col("payload")), _flow_fields))
+    df = checked.select("submission_id", "submitted_at", *FEATURE_COLUMNS, F.coalesce("error", "_flow.unreadable").alias("reason"), "_flow.*")
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     good = df.where(F.col("reason").isNull())
     scored = score_features(bundle, good.select("submission_id", "submitted_at", "source_ip", "destination_ip",
                                                 "source_port", "destination_port", "protocol", "flow_duration",

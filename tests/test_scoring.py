@@ -1,13 +1,16 @@
 """Record ingest, feature validation and search, on small made-up rows."""
 
 import json
+import math
 from datetime import datetime, timezone
 
 import pytest
 
 from flowlens.operators import traffic
-from flowlens.operators.scoring import align_features, align_with_medians, validate_features
+from flowlens.operators.scoring import align_features, align_with_medians, feature_verdicts, validate_features
+from flowlens.plans import detection
 from flowlens.schemas import FEATURE_DISPLAY
+from tests.conftest import data_dir
 
 T0 = datetime(2026, 11, 2, 8, 0, tzinfo=timezone.utc)
 # Any finite numbers are valid; these only have to differ from one another.
@@ -44,7 +47,7 @@ def test_ingest_rules(spark):
 
 def test_alerts_and_search(spark):
     recs = spark.createDataFrame([
-        (1, T0, "203.0.113.55", "10.0.0.1", "DDoS", "HIGH", "TCP", "live"),
+        (1, T0, "198.18.4.20", "10.0.0.1", "DDoS", "HIGH", "TCP", "live"),
         (2, T0, "10.1.1.1", "10.0.0.1", "Normal", " high", "udp", "sample"),
         (3, T0, "10.1.1.2", "10.0.0.1", "normal", "low", "TCP", None),
         (4, T0, "10.1.1.3", "10.0.0.9", "ddos", "LOW", "TCP", "Wi-Fi capture"),
@@ -94,15 +97,43 @@ def test_validate_and_align(spark):
     assert tolerant[5]["filled"] == 1 and tolerant[0]["filled"] == 0
 
 
-@pytest.mark.parametrize("status,ok", [("  acknowledged\\t", True), ("INVALID_STATUS", False)])
+@pytest.mark.parametrize("status,ok", [("  acknowledged\\t", True), ("closed?", False)])
 def test_alert_update_statuses(spark, status, ok):
     alerts = spark.createDataFrame([(7, T0, "DDoS", "HIGH", "m", "1.1.1.1", "2.2.2.2", "NEW", 1)],
                                    "id long, timestamp timestamp, alert_type string, risk_level string, message string, "
                                    "source_ip string, destination_ip string, status string, record_id long")
-    updates = spark.createDataFrame([(1, 7, status.replace("\\t", "\t")), (2, 99999, "RESOLVED")],
+    updates = spark.createDataFrame([(1, 7, status.replace("\\t", "\t")), (2, 8, "RESOLVED")],
                                     "update_seq long, alert_id long, status string")
     current, _, rejects = traffic.apply_alert_updates(alerts, updates)
     row = current.first()
     assert row["status"] == ("ACKNOWLEDGED" if ok else "NEW")
     reasons = {r["update_seq"]: r["reason"] for r in rejects.collect()}
     assert reasons[2] == "not found" and (1 not in reasons if ok else reasons[1] == "invalid status")
+
+
+def test_posts_and_payloads_are_one_object_each(spark):
+    base = json.dumps({"source_ip": "10.0.0.1", "destination_ip": "b", "prediction": "Normal", "risk_level": "LOW"})
+    bodies = [base, base + " and more", base + "]", base + "," + base, base[:-1] + ', "source_ip": "last"}', f" {base}\n"]
+    good, bad = traffic.ingest_records(_posts(spark, bodies))
+    assert {r.post_id: r.source_ip for r in good.collect()} == {0: "10.0.0.1", 4: "last", 5: "10.0.0.1"}
+    assert {r.reason for r in bad.collect()} == {"not a JSON object"} and bad.count() == 3
+    sample = json.dumps(GOOD)
+    verdicts = feature_verdicts(_subs(spark, [sample, sample + " more", sample[:-1] + ', "Inbound": 1}'])).collect()
+    assert [(v.reason, v.accepted) for v in sorted(verdicts)] == [(None, True), ("not_object", False), (None, True)]
+
+
+@pytest.mark.parametrize("text, reason", [("-nan", "nan"), (" +NaN\t", "nan"), ("-Infinity", "infinite"), ("INF", "infinite"), ("-", "not_numeric"), ("-1e3 ", None)])
+def test_numeric_texts_of_features(spark, text, reason):
+    row = feature_verdicts(_subs(spark, [json.dumps(GOOD | {"Flow IAT Mean": text})])).first()
+    assert row.reason == reason and (row.vector is not None) == (reason is None)
+
+
+def test_samples_keep_their_addresses_beside_a_bare_nan(spark):
+    payload = lambda **more: json.dumps(GOOD | {"source_ip": "198.18.0.4", "source_port": " 53 "} | more)
+    bundle = detection.detector(spark, data_dir("sf0.001"))
+    payloads = [payload(other=float("nan")), payload(flow_duration=float("nan")), payload(source_port=float("inf")), payload(protocol=None)]
+    rows, rejects = detection.analyze_submissions(_subs(spark, payloads), bundle)
+    found = {r.submission_id: r for r in rows.collect()}
+    assert sorted(found) == [0, 1, 3] and math.isnan(found[1].flow_duration)
+    assert (found[0].source_ip, found[0].source_port, found[0].destination_ip, found[3].protocol) == ("198.18.0.4", 53, "10.0.0.1", "TCP")
+    assert [tuple(r)[:2] for r in rejects.collect()] == [(2, "unreadable source_port")]
