@@ -12,7 +12,8 @@ chunk, ``lag`` windows give the gaps; each chunk is reduced to one row of
 mergeable partial statistics (counts, sums, minima, first/last times, mean and
 M2 of the gaps).  A small window over the chunk rows of a flow then supplies the
 gap across each chunk boundary, and partial statistics merge with the parallel
-variance formula.  Packet-level outputs join the chunk carry rows back on
+variance formula.  Idle gaps are found within chunks first, and the summaries of two chunks
+join where no gap lies between them.  Packet-level outputs join the chunk carry rows back on
 (key, chunk), which shuffles only the small side.
 
 Both directions of a flow are summarised as "side a" (sent by the lower
@@ -88,26 +89,34 @@ def _gap(now: Column, before: Column) -> Column:
 
 
 def assign_segments(chunked: DataFrame, idle_timeout_s: float | None) -> DataFrame:
-    """Add ``segment`` (1, 2, ...): a packet more than the timeout after every earlier
-    packet of its flow starts a new segment; a gap of exactly the timeout stays."""
+    """Add ``segment`` (1, 2, ...), which counts the idle gaps within one chunk of a flow.
+
+    A packet more than the timeout after every earlier one of the chunk starts a new
+    segment; a gap of exactly the timeout stays. Packets of earlier chunks can only
+    close such gaps, which :func:`merge_segments` does on the summaries.
+    """
     if idle_timeout_s is None:
         return chunked.withColumn("segment", F.lit(1))
-    timeout_us = int(round(idle_timeout_s * 1_000_000))
-    part = KEY + ["chunk"]
-    w = Window.partitionBy(*part).orderBy("seq", "ts_us")
-    before = Window.partitionBy(*KEY).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    df = chunked.withColumn("_max_in", F.max("ts_us").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    carry_max = (df.groupBy(*part).agg(F.max("ts_us").alias("_cmax"))
-                 .withColumn("_carry_max", F.max("_cmax").over(before)).drop("_cmax"))
-    df = df.join(carry_max, part, "left")
-    prev_max = F.greatest(F.col("_max_in"), F.col("_carry_max"))
-    df = df.withColumn("_new", (prev_max.isNotNull() & (F.col("ts_us") > prev_max + timeout_us)).cast("long"))
-    carry_seg = (df.groupBy(*part).agg(F.sum("_new").alias("_cnew"))
-                 .withColumn("_carry_seg", F.sum("_cnew").over(before)).drop("_cnew"))
-    df = df.join(carry_seg, part, "left")
-    running = F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    segment = (1 + F.coalesce(F.col("_carry_seg"), F.lit(0)) + running).cast("int")
-    return df.withColumn("segment", segment).drop("_max_in", "_carry_max", "_new", "_carry_seg")
+    in_order = Window.partitionBy(*KEY, "chunk").orderBy("seq", "ts_us")
+    latest = F.max("ts_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("ts_us") > latest + _micros(idle_timeout_s), F.lit(False)).cast("int")
+    return chunked.withColumn("_new", new).withColumn(
+        "segment", (1 + F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).cast("int")).drop("_new")
+
+
+def merge_segments(summaries: DataFrame, idle_timeout_s: float | None) -> DataFrame:
+    """Number the segments of whole flows, joining those that no idle gap separates from what came before."""
+    if idle_timeout_s is None:
+        return summaries
+    in_order = Window.partitionBy(*KEY).orderBy("chunk", "segment")
+    latest = F.max("end_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("first_ts") > latest + _micros(idle_timeout_s), F.lit(True)).cast("int")
+    numbered = summaries.withColumn("_new", new).withColumn("_segment", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return numbered.withColumn("chunk", F.struct("chunk", "segment")).withColumn("segment", F.col("_segment")).drop("_new", "_segment")
+
+
+def _micros(seconds: float) -> int:
+    return int(round(seconds * 1_000_000))
 
 
 def prepare_packets(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
@@ -209,9 +218,9 @@ def _source_is_a(opening: Column) -> Column:
              .otherwise(opening["sender_is_a"]))
 
 
-def unit_stats(prepared: DataFrame) -> DataFrame:
+def unit_stats(prepared: DataFrame, idle_timeout_s: float | None = None) -> DataFrame:
     """One row per flow unit with both sides' totals, before orientation."""
-    df = _with_boundaries(chunk_stats(prepared))
+    df = _with_boundaries(merge_segments(chunk_stats(prepared), idle_timeout_s))
     aggs = [
         F.min_by("opening", "first_seq").alias("opening"),
         F.min("start_us").alias("start_us"),
@@ -264,7 +273,7 @@ def _oriented(units: DataFrame) -> DataFrame:
 def oriented_flows(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
                    idle_timeout_s: float | None = None) -> DataFrame:
     """Internal per-flow table with forward/backward totals, one row per flow unit."""
-    return _oriented(unit_stats(prepare_packets(packets, rows_per_chunk, idle_timeout_s)))
+    return _oriented(unit_stats(prepare_packets(packets, rows_per_chunk, idle_timeout_s), idle_timeout_s))
 
 
 def _ratio(num: Column, den: Column) -> Column:

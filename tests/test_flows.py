@@ -162,19 +162,22 @@ def test_out_of_order_arrival(spark):
     assert r["fwd_iat_mean"] == 15000 and r["flow_iat_mean"] == 15000
 
 
-def test_one_exchange_for_flow_features(spark):
+@pytest.mark.parametrize("query", [ops.flow_features, ops.split_idle_flows])
+def test_packets_are_read_and_dealt_out_once(spark, query):
     packets, subnets = _load(spark, "sf0.001")
-    plan = ops.flow_features(normalize_packets(packets), subnets)._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan parquet" in plan
-    assert plan.count("Exchange hashpartitioning(protocol") >= 1
+    plan = query(normalize_packets(packets), subnets)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+    # Packets by flow and chunk, then one summary for each of those by flow.
+    assert plan.count("Exchange hashpartitioning(protocol") == 2
 
 
-def test_inbound_prefilter_keeps_every_inbound_flow(spark):
+def test_inbound_flows_are_those_into_monitored_subnets(spark):
     packets, subnets = _load(spark, "odd")
     norm = normalize_packets(packets)
     fast = ops.inbound_flow_features(norm, subnets).toPandas().sort_values("flow_id").reset_index(drop=True)
-    full = (ops.flows_with_features(norm, subnets).where(F.col("inbound") == 1.0)
-            .select(*fast.columns).toPandas().sort_values("flow_id").reset_index(drop=True))
+    full = ops.flows_with_features(norm, subnets).toPandas().sort_values("flow_id")
+    nets = bf.parse_subnets([r.cidr for r in subnets.collect()])
+    full = full[[bf.inbound(address, nets) == 1.0 for address in full["dst_ip"]]][fast.columns].reset_index(drop=True)
     assert len(fast) > 0
     pd.testing.assert_frame_equal(fast, full, check_dtype=False)
 
