@@ -151,3 +151,19 @@ def positions(df: DataFrame, key: Column, group_cols: list[str] | None = None,
                          ["_pid", *group_cols], "inner")
     return joined.withColumn(out, (F.col("_offset") + F.col("_idx") - F.col("_first")).cast("long")) \
         .drop("_key", "_pid", "_idx", "_offset", "_first")
+
+
+def running_totals(df: DataFrame, group: str, order: str, counts: list[str]) -> DataFrame:
+    """Turn counts into totals over all rows of the group up to each row, in the order of a column without ties.
+
+    Rows are dealt out by ranges of (group, order), so a large group fills many tasks;
+    what comes before each range is added from one small row for each range and group.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(group, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_pid", group).agg(*[F.sum(c).alias(c) for c in counts])
+    earlier = sums.select("_pid", group, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in counts])
+    within = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = ranged.join(F.broadcast(earlier), ["_pid", group])
+    return joined.select(group, order, *[(F.sum(c).over(within) + F.col(f"_{c}")).alias(c) for c in counts])

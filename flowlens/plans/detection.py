@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flowlens.functions.ip import let
 from flowlens.functions.numeric import finite_or_null
 from flowlens.functions.stats import exact_medians, positions
-from flowlens.operators import models, selection, split, traffic
-from flowlens.operators.flows import flows_with_features
+from flowlens.operators import drift, models, selection, split, traffic
+from flowlens.operators.flows import flow_features, flows_with_features
 from flowlens.operators.scoring import align_features as align_features_op
 from flowlens.operators.scoring import align_with_medians as align_with_medians_op
 from flowlens.operators.scoring import feature_verdicts, parse_payload, validate_features, verdict_columns
@@ -202,6 +202,12 @@ def detect_capture(spark: SparkSession, root: str) -> DataFrame:
     return records
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Where the features of the captured flows differ from those the detector was trained on."""
+    flows = flow_features(normalize_packets(read_packets(spark, root)), read_table(spark, root, "monitored_subnets"))
+    return drift.feature_drift(flows, read_table(spark, root, "training_flows"), FEATURE_COLUMNS)
+
+
 def write_audit_log(spark: SparkSession, root: str) -> DataFrame:
     """Audit lines for every scored flow of the capture, written as JSON and read back."""
     analyzed = analyze_packets(normalize_packets(read_packets(spark, root)),

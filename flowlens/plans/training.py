@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.stats import positions, seeded_key
+from flowlens.functions.text import strip_ws
 from flowlens.operators import clean, models, selection, split
 from flowlens.operators.models import CONFIGS, SEED, Bundle, Comparison
 from flowlens.session import scratch_path
@@ -300,7 +302,6 @@ def model_bundle(spark: SparkSession, root: str) -> DataFrame:
 
 def attack_type_table(records: DataFrame) -> DataFrame:
     """Numeric features of labelled flow rows with the trimmed, lower-cased attack type and a row id."""
-    from flowlens.functions.text import strip_ws
     labelled = clean.coerce_numeric(clean.drop_identifiers(records.where(F.col("label").isNotNull())),
                                     keep=("label",))
     kept, _ = clean.drop_empty_columns(labelled, keep=("label",))
@@ -343,3 +344,40 @@ def train_attack_types_table(records: DataFrame, seed: int = SEED, max_iter: int
 def train_attack_types(spark: SparkSession, root: str) -> DataFrame:
     """Multi-class detector naming the attack type, trained on the labelled flow records."""
     return train_attack_types_table(read_table(spark, root, "flow_records"))
+
+
+def unseen_attacks(records: DataFrame, seed: int = SEED) -> DataFrame:
+    """How many rows of each attack type a detector catches that was trained without that type.
+
+    Rows equal in type and features count once; those without a label are left out. A
+    fifth of the benign rows is set aside for all rounds and shows the false alarms. In
+    each round medians, kept columns and the decision tree come from the other types
+    and the other benign rows alone. A round without rows of both classes to learn
+    from has no detector, and catches nothing.
+    """
+    typed = clean.coerce_numeric(clean.drop_identifiers(records), keep=("label",))
+    features = [c for c in typed.columns if c != "label"]
+    rows = typed.select(F.upper(strip_ws(F.col("label"))).alias("attack_type"), *features).where("attack_type != ''").distinct()
+    placed = positions(rows, seeded_key(seed, *features), ["attack_type"], out="place").checkpoint()
+    sizes = {r["attack_type"]: r["count"] for r in placed.groupBy("attack_type").count().collect()}
+    held_out = sizes.pop("BENIGN", 0) // 5
+    is_benign = F.col("attack_type") == "BENIGN"
+    labelled = placed.select("attack_type", (is_benign & (F.col("place") < held_out)).alias("aside"), (~is_benign).cast("int").alias("label"), *features)
+    found = []
+    for attack_type, attack_rows in sorted(sizes.items()):
+        is_tested = F.col("aside") | (F.col("attack_type") == attack_type)
+        train, detected, alarms = labelled.where(~is_tested), 0, 0
+        if train.select("label").distinct().count() == 2:
+            prepared = selection.fit_preprocessor(train, features)
+            fitted, _ = models.fit("decision_tree", prepared.transform(train), prepared.kept_columns, seed)
+            scored = models.score(fitted, prepared.transform(labelled.where(is_tested)))
+            caught = F.col("prediction") == 1
+            detected, alarms = scored.agg(F.count_if(caught & (F.col("label") == 1)), F.count_if(caught & (F.col("label") == 0))).first()
+        found.append((attack_type, attack_rows, detected, detected / attack_rows, held_out, alarms, alarms / held_out if held_out else 0.0))
+    return records.sparkSession.createDataFrame(
+        found, "attack_type string, attack_rows bigint, detected bigint, recall double, benign_rows bigint, false_alarms bigint, fpr double")
+
+
+def score_unseen_attacks(spark: SparkSession, root: str) -> DataFrame:
+    """Each attack type scored by a detector that never saw it."""
+    return unseen_attacks(read_table(spark, root, "flow_records"))
