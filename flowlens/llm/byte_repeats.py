@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 from flowlens.llm.slices import (bucket_bounds, contained, first_places, flat, lists, part_starts, seen_earlier, seen_in_earlier_slices,
                                  short_hashes, sliced)
 from flowlens.llm.suffix_order import suffix_array
-from flowlens.llm.words import BYTE_CODES, mix, span_hashes, text_slices
+from flowlens.llm.words import BYTE_CODES, mix, span_hashes, text_slices, window_hashes
 from flowlens.session import ship_package
 
 #: Bytes that are hashed to choose and to compare anchors.
@@ -50,17 +50,16 @@ def _surroundings(texts: pa.Array, length: int) -> Surroundings:
         if len(data) < length or not (sizes >= length).any():
             continue
         codes, place_bits = BYTE_CODES[data], np.uint64(len(data).bit_length())
-        places = np.arange(len(data) - ANCHOR_BYTES + 1)
-        hashes = span_hashes(codes, places, places + ANCHOR_BYTES)
+        hashes = window_hashes(codes, ANCHOR_BYTES)
         # Hashes end in their place, so the least one of a stretch names its own place and ties go to the first.
-        least = (hashes >> place_bits << place_bits) | places.astype(np.uint64)
+        least = (hashes >> place_bits << place_bits) | np.arange(len(hashes), dtype=np.uint64)
         reach, width = 1, length - ANCHOR_BYTES + 1
         while reach < width:
             step = min(reach, width - reach)
             least = np.minimum(least[:-step], least[step:])
             reach += step
         text_of = np.repeat(np.arange(len(sizes)), sizes)
-        strings = np.flatnonzero(np.arange(len(least)) + length <= bounds[1:][text_of[:len(least)]])
+        strings = np.flatnonzero(np.arange(length, len(least) + length) <= np.repeat(bounds[1:], sizes)[:len(least)])
         anchors = (least[strings] & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
         new = np.ones(len(strings), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (text_of[strings[1:]] != text_of[strings[:-1]])
@@ -187,16 +186,26 @@ def repeated_strings(parts: list[bytes], documents: np.ndarray, starts: np.ndarr
     return np.split(offsets[again][by_part], np.cumsum(np.bincount(part_of[again], minlength=len(parts)))[:-1])
 
 
+def _with_shared_strings(rows: pa.Table, length: int) -> pa.Table:
+    """Surroundings in which a string may stand that others of their anchor hold too, by its hash; only those need sorting."""
+    strings, part_of, _ = _string_hashes(rows["bytes"].to_pylist(), length)
+    keys = strings ^ mix(rows["anchor"].to_numpy().view(np.uint64))[part_of]
+    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    shared = np.zeros(len(rows), bool)
+    shared[part_of[counts[which] > 1]] = True
+    return rows.filter(pa.array(shared))
+
+
 def _shared_strings(rows: pa.Table, length: int) -> pa.Table:
     """Of one bucket, which strings start earlier: by suffix arrays under the same anchor, or by their hashes."""
     if rows["bucket"][0].as_py() < 0:
         seen = seen_in_earlier_slices(rows)
         return pa.table({"slice": seen["slice"], "seen": pa.nulls(len(seen), pa.list_(pa.int64())),
                          "offsets": pa.nulls(len(seen), pa.list_(pa.int32())), "strings": seen["hashes"]})
-    rows = rows.sort_by("anchor")
+    rows = _with_shared_strings(rows, length).sort_by("anchor")
     anchors, sizes = rows["anchor"].to_numpy(), np.array([len(b) for b in rows["bytes"].to_pylist()])
     documents, starts = rows["doc_id"].fill_null(-(1 << 63)).to_numpy(), rows["start"].to_numpy()
-    ends = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors))
+    ends = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors)) if len(rows) else []
     found, begin, total = [], 0, np.concatenate([[0], np.cumsum(sizes)])
     for k, end in enumerate(ends):
         if k + 1 == len(ends) or total[ends[k + 1]] - total[begin] > SORTED_BYTES:

@@ -51,6 +51,14 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """The hashes of :func:`span_hashes` for every run of ``width`` codes."""
+    up, down = _powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * up[:-1], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * down[:len(codes) - width + 1])
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a column of texts into slices of whole texts of about ``limit`` bytes.
 
