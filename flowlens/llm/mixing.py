@@ -47,7 +47,7 @@ def mix_sources(docs: DataFrame, repeats: int = 3, weights: tuple[int, ...] = (1
     Adds size (words of ``text``), source_size, target (words wanted of its
     source), copies (0 to ``repeats``) and taken (size times copies) to the columns
     of ``docs``; columns of these names are replaced. Only whole documents are
-    taken, so a source misses its target by about one document at most. A null or
+    taken, so a source misses its target by half a document at most. A null or
     empty text has size 0 and counts as taken once. Equal rows are separate
     documents. An empty table gives an empty result. The same rows and seed give
     the same mix.
@@ -77,13 +77,19 @@ def mix_sources(docs: DataFrame, repeats: int = 3, weights: tuple[int, ...] = (1
     def finish(turn):
         return (F.col("_end") + turn * F.col("source_size")) / F.col("weight")
 
+    def near_target(turn):
+        """Whether a copy lies before its source's target, by more than half if it reaches beyond."""
+        return F.col("_end") + turn * F.col("source_size") - F.col("size") * F.col("_rows") / 2 <= F.col("target")
+
     turns = F.sequence(F.lit(0), F.lit(repeats - 1))
     copies = placed.withColumn("_turn", F.explode(turns)).withColumn("_finish", finish(F.col("_turn")))
     last_finish, last_order = _cut_at_budget(copies, parts)
     in_time = lambda turn: (finish(turn) < last_finish) | ((finish(turn) == last_finish) & (F.col("_order") <= last_order))
+    # The cut falls inside one document of each source, which goes to the side where most of it lies.
+    crosses = lambda turn: finish(turn) > F.col("target") / F.col("weight")
     decided = placed.select(
         "source", "_order", "size", "source_size", "target",
-        F.when(F.col("size") == 0, 1).otherwise(F.size(F.filter(turns, in_time))).alias("copies"))
+        F.when(F.col("size") == 0, 1).otherwise(F.size(F.filter(turns, lambda turn: near_target(turn) & (in_time(turn) | crosses(turn))))).alias("copies"))
     out = sized.join(decided, same(sized, decided, "source", "_order", "size"))
     return out.select(*[sized[f"`{c}`"] for c in docs.columns], sized["size"], "source_size", "target", "copies",
                       (sized["size"] * F.col("copies")).alias("taken"))

@@ -41,7 +41,7 @@ def test_sources_reach_their_targets(table):
         own = [r for r in rows if r.source == source]
         assert {r.source_size for r in own} == {size}
         assert own[0].target == pytest.approx(expected[source])
-        assert abs(sum(r.taken for r in own) - expected[source]) <= 90
+        assert abs(sum(r.taken for r in own) - expected[source]) <= 15, "half of the longest document"
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(table.repartition(7), parts=16).collect()))
 
 
