@@ -61,8 +61,8 @@ def text_statistics(docs: DataFrame, window: int = 5) -> DataFrame:
     }).drop("_h", "_lines", "_runs", "_placed", "_starts")
 
 
-def shared_line_share(docs: DataFrame, host: str, max_share: float, min_documents: int) -> DataFrame:
-    """Share of each text that stands in lines common to its host: _text (a hash), host, _share.
+def common_lines(docs: DataFrame, host: str, max_share: float, min_documents: int) -> DataFrame:
+    """Places and lengths of the lines of each text that are common to its host: _text (a hash), _host, _common.
 
     Lines are compared in lower case, trimmed, with numbers as 0. A line is common
     when over ``max_share`` of the host's different texts hold it; ``min_documents``
@@ -70,39 +70,50 @@ def shared_line_share(docs: DataFrame, host: str, max_share: float, min_document
     hold it too. Copies of one text count once. Has no row for a text without common lines.
     """
     normal = F.regexp_replace(F.lower(text_or_empty()), "[0-9]+", "0")
-    texts = docs.select(F.col(host).alias("_host"), F.xxhash64(text_or_empty()).alias("_text"), F.split(normal, "\n").alias("_lines"))
-    lines = texts.select("_host", "_text", F.explode("_lines").alias("_line")).select(
-        "_host", "_text", F.btrim("_line", F.lit(WHITE_SPACE)).alias("_line")).where("_line != ''").select(
-        "_host", "_text", F.xxhash64("_line").alias("_line"), F.length("_line").alias("_chars"))
+    texts = docs.select(F.col(host).alias("_host"), F.xxhash64(text_or_empty()).alias("_text"), F.arrays_zip(
+        F.split(normal, "\n").alias("line"), F.transform(F.split(text_or_empty(), "\n"), F.length).alias("chars")).alias("_lines"))
+    lines = texts.select("_host", "_text", F.posexplode("_lines").alias("_at", "_line")).select(
+        "_host", "_text", F.btrim("_line.line", F.lit(WHITE_SPACE)).alias("_line"), F.struct("_at", F.col("_line.chars").alias("_chars")).alias("_at")).where(
+        "_line != ''").select("_host", "_text", F.xxhash64("_line").alias("_line"), "_at")
     # One row for each different line of a text: counts below are of different texts.
-    lines = lines.groupBy("_host", "_text", "_line").agg(F.sum("_chars").alias("_chars"))
+    lines = lines.groupBy("_host", "_text", "_line").agg(F.collect_set("_at").alias("_at"))
     per_host = docs.select(F.col(host).alias("_host"), F.xxhash64(text_or_empty()).alias("_text")).distinct().groupBy("_host").agg(
         F.count(F.lit(1)).alias("_texts"))
     counted = lines.groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > min_documents)
     common = counted.join(per_host, counted["_host"].eqNullSafe(per_host["_host"])).where(
         F.col("_n") > max_share * F.col("_texts")).select(counted["_host"], "_line")
     hits = lines.join(common, lines["_host"].eqNullSafe(common["_host"]) & (lines["_line"] == common["_line"]), "left_semi")
-    return hits.groupBy("_host", "_text").agg(F.sum("_chars").alias("_common_chars"))
+    return hits.groupBy("_host", "_text").agg(F.flatten(F.collect_list("_at")).alias("_common"))
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at the given places."""
+    lines = F.split(text, "\n")
+    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+    return F.array_join(F.transform(rest, lambda k: F.get(lines, k)), "\n")
 
 
 def check_documents(docs: DataFrame, host: str = "source", max_share: float = 0.01, min_documents: int = 3,
                     min_left: float = 0.3, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
-    """Judge every document by its own repetition and by the lines it shares with its host.
+    """Remove the lines that each host repeats everywhere, and judge documents by their own repetition and by what is left.
 
     Adds the columns of :func:`text_statistics`, ``base_failed`` (too few words, or
-    too many in repeated windows), ``chars_left`` (characters outside common lines)
-    and ``kept``: not failed, and at least ``min_left`` of the text is left once the
+    too many in repeated windows), ``text_left`` (the text without common lines),
+    ``chars_left`` (its length) and ``kept``: not failed, and at least ``min_left`` of the text is left once the
     common lines are removed. Null and empty texts fail for want of words. Documents
     with a null host form one host. Equal rows get equal results; an empty table
     gives an empty one. Columns of ``docs`` with the names added are replaced.
     """
-    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "chars_left", "kept"]
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "text_left", "chars_left", "kept"]
     docs = docs.select([F.col(f"`{c}`") for c in docs.columns if c not in added])
     judged = text_statistics(docs).withColumn("_text", F.xxhash64(text_or_empty())).withColumn("_chars", F.length(text_or_empty()))
-    common = shared_line_share(docs, host, max_share, min_documents)
+    common = common_lines(docs, host, max_share, min_documents)
     joined = judged.join(common, judged[host].eqNullSafe(common["_host"]) & (judged["_text"] == common["_text"]), "left")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    left = F.greatest(F.col("_chars") - F.coalesce("_common_chars", F.lit(0)), F.lit(0))
+    text_left = F.when(F.col("_common").isNull(), text_or_empty()).otherwise(without_lines(text_or_empty(), F.col("_common._at")))
+    # As long as text_left, but known without carrying texts through the join: each line goes with its line end.
+    gone = F.aggregate(F.coalesce(F.col("_common._chars"), F.array().cast("array<int>")), F.lit(0), lambda total, n: total + n + 1)
+    left = F.greatest(F.col("_chars") - gone, F.lit(0))
     return joined.select(
         *[judged[f"`{c}`"] for c in docs.columns], "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), left.alias("chars_left"), (~failed & (left >= min_left * F.col("_chars"))).alias("kept"))
+        failed.alias("base_failed"), text_left.alias("text_left"), left.alias("chars_left"), (~failed & (left >= min_left * F.col("_chars"))).alias("kept"))

@@ -41,3 +41,17 @@ def test_small_hosts_lose_their_notices(docs):
     rows = [(k, notice.format(k)) for k in range(10)] + [(10 + k, own(k)) for k in range(20)]
     kept = {r.doc_id: r.kept for r in line_rules.check_documents(docs(*rows)).collect()}
     assert kept == {k: k >= 10 for k in range(30)}
+
+
+def test_common_lines_are_removed_and_measured_as_written(docs):
+    numbers = lambda k: f" {k * 1111111111} / {k * 7777777777} \n"
+    rows = [(k, numbers(k)) for k in range(1, 21)] + [(30, "Twelve words of its own stand here, between lines that all share, so it stays.\n" + numbers(3) + "\nand ends")]
+    found = {r.doc_id: r for r in line_rules.check_documents(docs(*rows), min_words=2).collect()}
+    assert all(r.chars_left == len(r.text_left) for r in found.values())
+    assert not any(found[k].kept for k in range(1, 21)) and {found[k].text_left for k in range(1, 21)} == {""}
+    assert found[30].kept and found[30].text_left == "Twelve words of its own stand here, between lines that all share, so it stays.\n\nand ends"
+
+
+def test_very_long_text(docs):
+    rows = [(k, "a line that all of them share\n" * 20_000 + f"own {'abcdef'[k]}") for k in range(6)]
+    assert {r.text_left for r in line_rules.check_documents(docs(*rows)).collect()} == {f"own {c}" for c in "abcdef"}
