@@ -85,14 +85,18 @@ def rank_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Which features to train on; writes the list of the top 20 and the training table with each feature set."""
+    """Which features to train on; writes the list of the top 20 and the training table with each feature set.
+
+    The sets are the candidates (every feature that preprocessing keeps), the top 20, and those above the threshold.
+    """
     table = _training(spark, root)
     chosen = models.select_features(rank_features(spark, root)).orderBy("rank")
     out = out or scratch_path(spark, "selected-features")
     rows = chosen.collect()
     chosen.where("in_top20").select("feature").coalesce(1).write.mode("errorifexists").text(f"{out}/top20")
-    for name, mark in (("top20", "in_top20"), ("above_threshold", "above_threshold")):
-        table.select("row_id", *[r["feature"] for r in rows if r[mark]], "label").write.mode("errorifexists").parquet(f"{out}/training_{name}")
+    sets = {"candidate": rows, "top20": [r for r in rows if r["in_top20"]], "above_threshold": [r for r in rows if r["above_threshold"]]}
+    for name, members in sets.items():
+        table.select("row_id", *[r["feature"] for r in members], "label").write.mode("errorifexists").parquet(f"{out}/training_{name}")
     return chosen
 
 

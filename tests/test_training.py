@@ -28,6 +28,7 @@ def test_selected_features_are_written(spark, root, tmp_path):
     listed = [r.value for r in spark.read.text(str(tmp_path / "selected/top20")).collect()]
     assert listed == [r.feature for r in chosen if r.in_top20] and len(listed) == 20
     assert spark.read.parquet(str(tmp_path / "selected/training_top20")).columns == ["row_id", *listed, "label"]
+    assert spark.read.parquet(str(tmp_path / "selected/training_candidate")).columns == ["row_id", *[r.feature for r in chosen], "label"]
 
 
 def test_prepared_table_is_written(spark, root, tmp_path):
