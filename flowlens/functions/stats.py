@@ -154,7 +154,7 @@ def positions(df: DataFrame, key: Column, group_cols: list[str] | None = None,
 
 
 def running_totals(df: DataFrame, group: str, order: str, counts: list[str]) -> DataFrame:
-    """Turn counts into totals over all rows of the group up to each row, in the order of a column without ties.
+    """Turn counts into totals over all rows of the group up to each row, in the order of a column without ties; other columns stay.
 
     Rows are dealt out by ranges of (group, order), so a large group fills many tasks;
     what comes before each range is added from one small row for each range and group.
@@ -166,4 +166,5 @@ def running_totals(df: DataFrame, group: str, order: str, counts: list[str]) ->
     earlier = sums.select("_pid", group, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in counts])
     within = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     joined = ranged.join(F.broadcast(earlier), ["_pid", group])
-    return joined.select(group, order, *[(F.sum(c).over(within) + F.col(f"_{c}")).alias(c) for c in counts])
+    others = [c for c in df.columns if c not in (group, order, *counts)]
+    return joined.select(group, order, *others, *[(F.sum(c).over(within) + F.col(f"_{c}")).alias(c) for c in counts])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from flowlens.functions.ip import let
 from flowlens.functions.numeric import finite_or_null
 from flowlens.functions.stats import exact_medians, positions
-from flowlens.operators import drift, models, selection, split, traffic
+from flowlens.functions.text import strip_ws
+from flowlens.operators import drift, models, outliers, selection, split, traffic
 from flowlens.operators.flows import flow_features, flows_with_features
 from flowlens.operators.scoring import align_features as align_features_op
 from flowlens.operators.scoring import align_with_medians as align_with_medians_op
@@ -136,6 +137,42 @@ def analyze_samples(spark: SparkSession, root: str, store: str | None = None) ->
     return rows.drop("submitted_at")
 
 
+def explain_samples(spark: SparkSession, root: str) -> DataFrame:
+    """What is odd about each submitted flow, compared with benign training traffic."""
+    checkpoint_root(spark)
+    samples = validate_features(_submissions(spark, root)).where("ok").checkpoint()
+    training = read_table(spark, root, "training_flows")
+    return outliers.unusual_features(samples, training.where("label = 0"), "submission_id", [c for c in FEATURE_COLUMNS if c in training.columns])
+
+
+def replay_verdicts(posts: DataFrame, bundle: models.Bundle) -> DataFrame:
+    """Every post that is fit for storage, with the alert it raised and the one that ``bundle`` would raise.
+
+    ``replayed`` tells whether the post carries all features; else it has no new verdict.
+    Nothing is stored.
+    """
+    stored = traffic.parse_records(posts).where("reason is null").select(
+        "post_id", F.lower(strip_ws(F.col("destination_ip"))).alias("victim"),
+        traffic.alert_rule(F.col("prediction"), F.col("risk_level")).alias("old_alert"), "body")
+    checked = validate_features(stored, "body")
+    fit = checked.select("post_id", "victim", "old_alert", F.col("ok").alias("replayed"), *[F.when(F.col("ok"), F.col(c)).otherwise(0.0).alias(c) for c in FEATURE_COLUMNS])
+    return score_features(bundle, fit).select("post_id", F.col("victim").alias("destination_ip"), "old_alert", "replayed",
+                                              F.when(F.col("replayed"), F.col("prediction") == "DDoS").alias("new_alert"))
+
+
+def alert_changes(verdicts: DataFrame) -> DataFrame:
+    """Per destination, how many alerts would appear or vanish with the new verdicts of :func:`replay_verdicts`."""
+    old, new = F.col("replayed") & F.col("old_alert"), F.col("replayed") & F.col("new_alert")
+    return verdicts.groupBy("destination_ip").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("replayed").alias("replayed"), F.count_if(old).alias("old_alerts"), F.count_if(new).alias("new_alerts"),
+        F.count_if(new & ~F.col("old_alert")).alias("raised"), F.count_if(old & ~F.col("new_alert")).alias("cleared"))
+
+
+def replay_detector(spark: SparkSession, root: str) -> DataFrame:
+    """Where alerts would appear or vanish if a detector newly trained on ``root`` judged its posts again."""
+    return alert_changes(replay_verdicts(read_table(spark, root, "record_posts"), detector(spark, root)))
+
+
 def analyze_packets(packets: DataFrame, subnets: DataFrame, bundle: models.Bundle) -> DataFrame:
     """One scored monitoring row per flow: endpoints, counts, duration, features and verdict."""
     flows = flows_with_features(packets, subnets)

@@ -13,6 +13,7 @@ QUERIES = {
     "aggregate_flows": flows.aggregate_flows,
     "window_traffic_stats": flows.window_traffic_stats,
     "source_ip_entropy": flows.source_ip_entropy,
+    "syn_backlog": flows.syn_backlog,
     "derive_alerts": traffic.derive_alerts,
     "ingest_records": traffic.ingest_records,
     "apply_alert_updates": monitoring.apply_alert_updates,
