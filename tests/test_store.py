@@ -9,9 +9,10 @@ from flowlens.operators import traffic as ops
 from flowlens.plans import detection, traffic
 from flowlens.session import scratch_path
 from flowlens.sources.packets import read_packets
-from flowlens.sources.store import append_batch, read_audit_log, read_store
+from flowlens.sources.store import append_batch, read_audit_log, read_snapshot, read_store
 from flowlens.sources.tables import read_table
-from flowlens.streaming.records import DASHBOARD_SCHEMA, LATEST_STATUS_SCHEMA, dashboard_writer, latest_status_writer, read_snapshot
+from flowlens.streaming.dashboard import DASHBOARD_SCHEMA, dashboard_changes, dashboard_writer
+from flowlens.streaming.records import LATEST_STATUS_SCHEMA, latest_status_writer
 from tests.conftest import data_dir
 
 
@@ -63,13 +64,17 @@ def test_dates_are_utc_in_any_session(spark, tmp_path):
 
 
 def test_every_trigger_writes_a_dashboard_row(spark, tmp_path):
-    alerts = spark.createDataFrame([(1, "NEW"), (2, "RESOLVED")], "id long, status string")
-    write = dashboard_writer(str(tmp_path / "dashboard"), alerts, str(tmp_path / "latest"))
-    for trigger, total in enumerate([3, 8, 20]):
-        counts = spark.createDataFrame([(total, 1, 1, 0)], "total_records long, normal_records long, ddos_records long, high_risk_records long")
-        write(counts, trigger)
-        row = read_snapshot(spark, str(tmp_path / "dashboard"), DASHBOARD_SCHEMA).first()
-        assert (row.total_records, row.active_alerts) == (total, 1)
+    """Records only, requests only, both, and triggers that are repeated after a failure."""
+    alerts = spark.createDataFrame([(1, "NEW"), (2, "RESOLVED"), (3, "ACKNOWLEDGED")], "id long, status string")
+    write = dashboard_writer(str(tmp_path), alerts)
+    triggers = [([("Normal", "LOW"), ("ddos", "HIGH")], []), ([], [(5, 1, " resolved"), (5, 1, " resolved"), (6, 3, "gone"), (7, 99, "NEW")]),
+                ([("other", "high")], [(4, 1, "NEW"), (8, 2, "NEW"), (9, 3, "RESOLVED"), (10, 2, "acknowledged")]), ([("DDOS", "MEDIUM")], [])]
+    rows = [(2, 1, 1, 1, 2), (2, 1, 1, 1, 1), (3, 1, 1, 2, 1), (4, 1, 2, 2, 1)]
+    for trigger in (0, 0, 1, 1, 2, 3, 3):
+        records, updates = triggers[trigger]
+        write(dashboard_changes(spark.createDataFrame(records, "prediction string, risk_level string"),
+                                spark.createDataFrame(updates, "update_seq long, alert_id long, status string")), trigger)
+        assert tuple(read_snapshot(spark, f"{tmp_path}/counts", DASHBOARD_SCHEMA).first()) == rows[trigger]
 
 
 def test_alert_requests_are_stored_as_rows_and_count_once(spark, tmp_path):
