@@ -2,12 +2,12 @@
 
 Spark's exact ``median`` keeps a count for every distinct value in its final
 aggregation task, which does not survive high-cardinality columns at scale.
-:func:`exact_medians` instead narrows a value window around the middle ranks: each
-round computes approximate quantile cut points inside the window, counts values
-per bin (a grouped aggregate over at most ``bins`` rows per column), and keeps
-only the bin that holds the middle rank, until that bin holds a single value or the
-two middle ranks are the ends of neighbouring bins.  The Spark driver only ever sees
-cut points, bin counts and bin ends, however many values there are.
+:func:`exact_medians` reads a double as 64 ordered bits instead. Each pass over the
+table counts, for all columns at once, how many values have each of the possible next
+``DIGIT_BITS`` bits, and goes on with the digit that holds the middle rank. So six passes
+find any median, and fewer do when that digit holds a single value or the two middle
+ranks are the ends of neighbouring digits. Only counts by digit are shuffled and
+reach the Spark driver, however many values there are.
 
 :func:`positions` gives every row its 0-based place in a seeded random order,
 per group, without a single-partition window: rows are range-partitioned by
@@ -17,91 +17,79 @@ per group, without a single-partition window: rows are range-partitioned by
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.session import checkpoint_root
+from flowlens.session import checkpoint_root, ship_package
+
+
+DIGIT_BITS = 11
+DIGITS = 1 << DIGIT_BITS
+SIGN = np.uint64(1 << 63)
+
 
+def _ordered_bits(values: np.ndarray) -> np.ndarray:
+    """Unsigned integers that compare as the doubles do; minus zero counts as zero."""
+    bits = (values + 0.0).view(np.uint64)
+    return np.where(bits & SIGN, ~bits, bits | SIGN)
 
-def _window_condition(bounds: dict[int, tuple[float, float]]) -> Column:
-    cond = None
-    for i, (lo, hi) in bounds.items():
-        term = (F.col("i") == i) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-        cond = term if cond is None else cond | term
-    return cond if cond is not None else F.lit(False)
 
+def _values_of(bits: np.ndarray) -> np.ndarray:
+    return np.where(bits & SIGN, bits ^ SIGN, ~bits).view(np.float64)
 
-def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v"))
-                      for i, c in enumerate(columns)])
-    return df.select(F.explode(cells).alias("e")).select("e.i", "e.v").where(F.col("v").isNotNull())
 
+def _digit_counter(heads: dict[int, int], shift: int):
+    """Counts the digits above ``shift`` bits in each open column, among the values whose higher bits are its head."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {i: (np.zeros(DIGITS, np.int64), np.full(DIGITS, ~np.uint64(0)), np.zeros(DIGITS, np.uint64)) for i in heads}
+        for batch in batches:
+            for place, (i, head) in enumerate(heads.items()):
+                n, low, high = found[i]
+                bits = np.sort(_ordered_bits(batch.column(place).drop_null().to_numpy(zero_copy_only=False)))
+                digits, least = bits >> np.uint64(shift), np.uint64(head * DIGITS)
+                begin, end = np.searchsorted(digits, least), np.searchsorted(digits, least + np.uint64(DIGITS - 1), "right")
+                seen, first, times = np.unique((digits[begin:end] - least).astype(np.int64), return_index=True, return_counts=True)
+                n[seen] += times
+                low[seen] = np.minimum(low[seen], bits[begin + first])
+                high[seen] = np.maximum(high[seen], bits[begin + first + times - 1])
+        for i, (n, low, high) in found.items():
+            seen = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(seen), i)), pa.array(seen), pa.array(n[seen]), pa.array(_values_of(low[seen])),
+                                              pa.array(_values_of(high[seen]))], ["i", "digit", "n", "low", "high"])
+    return count
 
-def exact_medians(df: DataFrame, columns: list[str], bins: int = 128, accuracy: int = 10_000) -> dict[str, float | None]:
+
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact interpolated median of the non-null values of each column (None when empty).
 
     Callers null out values that must not count (NaN, infinities) beforehand.
     """
-    if not columns:
-        return {}
-    stats = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)],
-                   *[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(columns)],
-                   *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
-    result: dict[str, float | None] = {}
-    state = {}
-    for i, c in enumerate(columns):
-        n = stats[f"n{i}"]
-        if not n:
-            result[c] = None
-            continue
-        lo, hi = stats[f"lo{i}"], stats[f"hi{i}"]
-        if lo == hi:
-            result[c] = float(lo)
-            continue
-        state[i] = {"lo": lo, "hi": hi, "below": 0, "size": n, "r1": (n - 1) // 2, "r2": n // 2,
-                    "equal_width": False}
-    long = _long_values(df, columns)
-    while state:
-        windowed = long.where(_window_condition({i: (s["lo"], s["hi"]) for i, s in state.items()}))
-        quantile_cols = [i for i, s in state.items() if not s["equal_width"]]
-        cuts: dict[int, list[float]] = {}
-        if quantile_cols:
-            probs = [j / bins for j in range(1, bins)]
-            for r in (windowed.where(F.col("i").isin(quantile_cols)).groupBy("i")
-                      .agg(F.percentile_approx("v", probs, accuracy).alias("cuts")).collect()):
-                cuts[r["i"]] = sorted(set(float(x) for x in r["cuts"]))
-        for i, s in state.items():
-            if s["equal_width"] or not cuts.get(i):
-                step = (s["hi"] - s["lo"]) / bins
-                cuts[i] = sorted(set(s["lo"] + step * j for j in range(1, bins)))
-        cut_expr = None
-        for i, cs in cuts.items():
-            arr = F.array(*[F.lit(x) for x in cs])
-            cut_expr = F.when(F.col("i") == i, arr) if cut_expr is None else cut_expr.when(F.col("i") == i, arr)
-        binned = windowed.withColumn("b", F.size(F.filter(cut_expr, lambda x: x < F.col("v"))))
-        counts: dict[int, list] = {i: [] for i in state}
-        for r in binned.groupBy("i", "b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"),
-                                              F.max("v").alias("mx")).collect():
-            counts[r["i"]].append((r["b"], r["n"], r["mn"], r["mx"]))
-        for i in list(state):
-            s = state[i]
-            r1, r2 = s["r1"] - s["below"], s["r2"] - s["below"]
-            seen, b1, b2 = 0, None, None
-            for b, n, mn, mx in sorted(counts[i]):
-                if b1 is None and r1 < seen + n:
-                    b1 = (b, n, mn, mx, seen)
-                if b2 is None and r2 < seen + n:
-                    b2 = (b, n, mn, mx, seen)
-                seen += n
-            if b1[0] != b2[0]:
-                result[columns[i]] = (b1[3] + b2[2]) / 2.0
-                del state[i]
-            elif b1[2] == b1[3]:
-                result[columns[i]] = float(b1[2])
-                del state[i]
-            else:
-                shrunk = b1[1] < s["size"]
-                s.update(lo=b1[2], hi=b1[3], below=s["below"] + b1[4], size=b1[1], equal_width=not shrunk)
+    ship_package(df.sparkSession)
+    result: dict[str, float | None] = dict.fromkeys(columns)
+    heads, before, totals = dict.fromkeys(range(len(columns)), 0), dict.fromkeys(range(len(columns)), 0), {}
+    shift = 64
+    while heads:
+        # The first digit is the one that is cut short, so that the last ends with the last bit.
+        shift = shift - DIGIT_BITS if shift < 64 else 64 // DIGIT_BITS * DIGIT_BITS
+        values = df.select(*[F.col(columns[i]).cast("double").alias(f"v{i}") for i in heads])
+        counted = values.mapInArrow(_digit_counter(heads, shift), "i long, digit long, n long, low double, high double")
+        rows = counted.groupBy("i", "digit").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).collect()
+        for i in list(heads):
+            digits = sorted((r for r in rows if r.i == i), key=lambda r: r.digit)
+            n = totals.setdefault(i, sum(r.n for r in digits))
+            upto = list(accumulate((r.n for r in digits), initial=before[i]))
+            lower, upper = (next((k for k, r in enumerate(digits) if rank < upto[k + 1]), None) for rank in ((n - 1) // 2, n // 2))
+            if n and lower == upper and digits[lower].low < digits[lower].high:
+                heads[i], before[i] = heads[i] * DIGITS + digits[lower].digit, upto[lower]
+                continue
+            if n:
+                result[columns[i]] = (digits[lower].high + digits[upper].low) / 2.0
+            del heads[i]
     return result
 
 

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.functions import stats
 from flowlens.functions.stats import exact_medians, positions, seeded_key
 from flowlens.operators import clean, profile
 from flowlens.plans import dataset
@@ -94,13 +95,30 @@ def test_exact_median_narrowing_rounds(spark):
             "c": np.full(len(vals), 7.0), "d": np.full(len(vals), np.nan)}
     pdf = pd.DataFrame(cols)
     df = spark.createDataFrame(pdf).select(*[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols])
-    got = exact_medians(df, list(cols), bins=8)
+    got = exact_medians(df, list(cols))
     for c in ["a", "b", "c"]:
         assert got[c] == pytest.approx(float(np.nanmedian(pdf[c])), rel=1e-12), c
     assert got["d"] is None
     assert exact_medians(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double"), ["x"])["x"] == 2.5
 
 
+def test_exact_medians_need_six_passes_at_most(spark, monkeypatch):
+    """Neighbouring doubles, all signs and sizes, odd and even counts."""
+    shifts, counter = [], stats._digit_counter
+    monkeypatch.setattr(stats, "_digit_counter", lambda heads, shift: shifts.append(shift) or counter(heads, shift))
+    rng = np.random.default_rng(8)
+    close = np.full(1001, 0.1).view(np.int64) + rng.integers(0, 50, 1001)
+    sizes = rng.choice([-1.0, 1.0], 1001) * 10.0 ** rng.integers(-300, 300, 1001)
+    cols = {"close": close.view(np.float64), "below": -close.view(np.float64), "sizes": sizes, "zeros": rng.choice([-0.0, 0.0, 5e-324, -5e-324], 1001)}
+    for rows in (1001, 1000, 2, 1):
+        pdf = pd.DataFrame(cols)[:rows]
+        shifts.clear()
+        assert stats.exact_medians(spark.createDataFrame(pdf), list(cols)) == {c: np.median(pdf[c]) for c in cols}
+        assert len(shifts) <= 6
+        if rows == 1001:
+            assert shifts == [55, 44, 33, 22, 11, 0]
+
+
 def test_positions_are_a_permutation_per_group(spark):
     df = spark.range(0, 3000).withColumn("g", (F.col("id") % 3).cast("int")).repartition(7)
     out = positions(df, seeded_key(42, "id"), ["g"], tie_cols=["id"]).toPandas()
