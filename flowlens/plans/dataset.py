@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import clean, profile
 from flowlens.operators.clean import SAMPLE_CAP, SEED
-from flowlens.session import scratch_path
+from flowlens.session import checkpoint_root, scratch_path
+from flowlens.sources.flow_csv import read_flow_csv
 from flowlens.sources.tables import read_table
 
 
@@ -157,10 +158,31 @@ def prepare_records(records: DataFrame, cap: int = SAMPLE_CAP, seed: int = SEED,
     return PreparedDataset(table, counts, clean.original_labels(records))
 
 
+def write_prepared(prepared: PreparedDataset, out: str) -> None:
+    """The training table as CSV, with its counts and original labels beside it."""
+    for name, part in (("table", prepared.table), ("counts", prepared.counts), ("labels", prepared.labels)):
+        part.write.mode("errorifexists").option("header", True).csv(f"{out}/{name}")
+
+
 def prepare_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The prepared training table from the labelled flow records, also written as CSV with its counts and original labels."""
+    """The prepared training table from the table of labelled flow records, also written to ``out``."""
     prepared = prepare_records(_records(spark, root))
+    write_prepared(prepared, out or scratch_path(spark, "prepared-dataset"))
+    return prepared.table
+
+
+def prepare_exports(spark: SparkSession, exports: str, out: str | None = None) -> DataFrame:
+    """The prepared training table from a folder of CSV exports, also written to ``out``.
+
+    Files that can't be read are left out and listed with the reason in ``out``/unreadable.
+    """
     out = out or scratch_path(spark, "prepared-dataset")
-    for name, part in (("table", prepared.table), ("counts", prepared.counts), ("labels", prepared.labels)):
-        part.write.mode("errorifexists").option("header", True).csv(f"{out}/{name}")
+    found = read_flow_csv(spark, exports)
+    found.unreadable.write.mode("errorifexists").option("header", True).csv(f"{out}/unreadable")
+    if not found.table.columns[1:]:
+        raise ValueError(f"no readable CSV export in {exports}")
+    checkpoint_root(spark)
+    # The text is parsed once; every later step reads the checkpoint.
+    prepared = prepare_records(found.table.checkpoint())
+    write_prepared(prepared, out)
     return prepared.table

@@ -178,3 +178,22 @@ def test_prepare_dataset_laws(spark):
     by_class = table["label"].value_counts().to_dict()
     assert by_class == {0: counts["benign_rows"], 1: counts["attack_rows"]}
     assert max(by_class.values()) <= 250
+
+
+def test_exports_that_cannot_be_read_are_reported(spark, tmp_path):
+    """Two small exports and an empty one, made up for the test."""
+    exports, out = tmp_path / "exports", str(tmp_path / "out")
+    exports.mkdir()
+    (exports / "a.csv").write_text("row_index,flow_duration, total_fwd_packets,label\n0,10,1,BENIGN\n1,30,junk,Syn\n2,inf,5,\n")
+    (exports / "b.csv").write_text("label,flow_duration\n benign ,20\n")
+    (exports / "broken.csv").write_bytes(b"")
+    table = dataset.prepare_exports(spark, str(exports), out)
+    assert sorted(map(tuple, table.select("flow_duration", "total_fwd_packets", "label").collect())) == [
+        (10.0, 1.0, 0), (20.0, 3.0, 0), (20.0, 5.0, 1), (30.0, 3.0, 1)]
+    read = lambda name: spark.read.option("header", True).csv(f"{out}/{name}")
+    assert [(r.path.endswith("/broken.csv"), r.reason) for r in read("unreadable").collect()] == [(True, "empty file")]
+    counts = read("counts").first()
+    assert (counts.files, counts.rows_read, counts.infinite_cells) == ("2", "4", "1") and read("table").count() == 4
+    with pytest.raises(ValueError):
+        (tmp_path / "none").mkdir()
+        dataset.prepare_exports(spark, str(tmp_path / "none"))
