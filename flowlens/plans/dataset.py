@@ -55,9 +55,12 @@ def inspect_records(records: DataFrame) -> DataFrame:
     labels = (profile.profile_labels(records).where(F.col("source_file").isNotNull())
               .groupBy("source_file").agg(F.map_from_entries(F.collect_list(F.struct("label", "rows")))
                                           .alias("label_counts")))
-    preview_rows = records.where(F.col("row_index").try_cast("long").between(0, 2))
-    preview = preview_rows.groupBy("source_file").agg(
-        F.collect_list(F.to_json(F.struct(*[c for c in records.columns if c != "source_file"]))).alias("preview"))
+    # One row for each of the first three indexes, however often it is repeated.
+    row = F.to_json(F.struct(*[c for c in records.columns if c != "source_file"]))
+    first_rows = (records.withColumn("_index", F.col("row_index").try_cast("long")).where("_index between 0 and 2")
+                  .groupBy("source_file", "_index").agg(F.min(row).alias("_row")))
+    preview = first_rows.groupBy("source_file").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_index", "_row"))), lambda r: r["_row"]).alias("preview"))
     corpus = profile.profile_corpus(records)
     report = (files.join(dups, "source_file", "left").join(missing, "source_file", "left")
               .join(labels, "source_file", "left").join(preview, "source_file", "left")
