@@ -7,7 +7,8 @@ Plan shape.  All packet-level work runs after a single hash exchange on
 (undirected flow key, seq chunk).  The chunk is a contiguous range of ``seq``
 values, sized so that a chunk holds about ``rows_per_chunk`` packets over the
 whole capture; one hot 5-tuple (a reflection flood can hold a large share of all
-packets) is therefore spread over many tasks instead of landing on one.  Inside a
+packets) is therefore spread over many tasks instead of landing on one.  The exchange
+has more partitions for more packets, so a task sorts about as many in any capture.  Inside a
 chunk, ``lag`` windows give the gaps; each chunk is reduced to one row of
 mergeable partial statistics (counts, sums, minima, first/last times, mean and
 M2 of the gaps).  A small window over the chunk rows of a flow then supplies the
@@ -38,6 +39,7 @@ from flowlens.schemas import ACK, FEATURE_COLUMNS, FIN, PSH, RST, SYN, URG
 KEY = ["protocol", "a_ip", "a_port", "b_ip", "b_port"]
 UNIT = KEY + ["segment"]
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+PACKETS_PER_TASK = 250_000
 SIDES = (("a", True), ("b", False))
 FLAG_BITS = (("fin", FIN), ("syn", SYN), ("rst", RST), ("psh", PSH), ("ack", ACK), ("urg", URG))
 
@@ -67,21 +69,21 @@ def key_packets(packets: DataFrame) -> DataFrame:
 SAME_ENDS_BROADCAST_LIMIT = 100_000
 
 
-def chunk_plan(keyed: DataFrame, rows_per_chunk: int | None) -> tuple[Column, int]:
-    """(chunk column, packets with identical endpoints).
+def chunk_plan(keyed: DataFrame, rows_per_chunk: int | None) -> tuple[Column, int, int]:
+    """(chunk column, packets with identical endpoints, packets).
 
     Chunks are contiguous seq ranges holding about ``rows_per_chunk`` packets each,
     sized from one small aggregate (min, max and count of seq).
     """
     if not rows_per_chunk:
-        return F.lit(0).cast("long"), 0
+        return F.lit(0).cast("long"), 0, 0
     stats = keyed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n"),
                       F.count_if(F.col("same_ends")).alias("eq")).first()
     if not stats or not stats["n"]:
-        return F.lit(0).cast("long"), 0
+        return F.lit(0).cast("long"), 0, 0
     n_chunks = max(1, math.ceil(stats["n"] / rows_per_chunk))
     width = (stats["hi"] - stats["lo"]) // n_chunks + 1
-    return F.expr(f"(seq - {int(stats['lo'])}L) div {int(width)}L"), int(stats["eq"])
+    return F.expr(f"(seq - {int(stats['lo'])}L) div {int(width)}L"), int(stats["eq"]), int(stats["n"])
 
 
 def _gap(now: Column, before: Column) -> Column:
@@ -123,7 +125,7 @@ def prepare_packets(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROW
                     idle_timeout_s: float | None = None) -> DataFrame:
     """Normalized packets with flow key, chunk, segment, side and in-chunk gaps."""
     keyed = key_packets(packets)
-    chunk, same_ends_packets = chunk_plan(keyed, rows_per_chunk)
+    chunk, same_ends_packets, n_packets = chunk_plan(keyed, rows_per_chunk)
     first_known = F.lit(None).cast("long")
     if same_ends_packets and idle_timeout_s is None:
         firsts = (keyed.where(F.col("same_ends")).groupBy(*KEY).agg(F.min("seq").alias("_flow_first")))
@@ -134,6 +136,9 @@ def prepare_packets(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROW
         chunked = keyed.withColumn("chunk", chunk)
     else:
         chunked = keyed.withColumn("chunk", F.when(F.col("same_ends"), F.lit(0).cast("long")).otherwise(chunk))
+    if n_packets:
+        cores = keyed.sparkSession.sparkContext.defaultParallelism
+        chunked = chunked.repartition(max(cores, math.ceil(n_packets / PACKETS_PER_TASK)), *KEY, "chunk")
     seg = assign_segments(chunked, idle_timeout_s)
     # Exact copies share seq and ts; one row identity orders them the same way in the
     # flow window and the direction window, so each copy gets both of its gaps.

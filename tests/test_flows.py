@@ -198,3 +198,9 @@ def test_same_endpoint_flood_is_chunked_and_exact(spark):
     assert flood["total_backward_packets"] == 1 and flood["init_win_bytes_backward"] == 11
     prepared = ops.prepare_packets(packets, rows_per_chunk=7)
     assert prepared.where(F.col("same_ends")).select("chunk").distinct().count() > 1
+
+
+def test_more_packets_fill_more_tasks(spark, monkeypatch):
+    packets = normalize_packets(read_packets(spark, data_dir("sf0.001")))
+    monkeypatch.setattr(ops, "PACKETS_PER_TASK", 50)
+    assert ops.prepare_packets(packets).rdd.getNumPartitions() == -(-packets.count() // 50)
