@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.functions.stats import deal_out
+from flowlens.operators import models
 from flowlens.plans import dataset, training
 from tests.conftest import data_dir
 
@@ -57,3 +59,18 @@ def test_failed_checks_fail_the_job(spark, root, tmp_path):
     table.withColumn("label", F.lit(0)).write.parquet(str(tmp_path / "training_flows.parquet"))
     with pytest.raises(ValueError):
         dataset.validate_training_table(spark, str(tmp_path))
+
+
+def test_comparison_fits_each_forest_once(spark, root, monkeypatch):
+    fitted, fit = [], models.fit
+    monkeypatch.setattr(models, "fit", lambda model, train, features, *rest: fitted.append((model, len(features))) or fit(model, train, features, *rest))
+    prepared = training.split_and_prepare(spark.read.parquet(f"{root}/training_flows.parquet"))
+    comparison, ranking = training.compare_prepared(prepared)
+    assert len(fitted) == len(set(fitted)) == 6 == comparison.metrics.count()
+    assert ranking.count() == len(prepared.preprocessor.kept_columns)
+
+
+def test_rows_are_dealt_out_evenly(spark):
+    uneven = spark.range(40_000).repartitionByRange(3, F.when(F.col("id") < 39_000, 0).otherwise(F.col("id")))
+    parts = deal_out(uneven).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 4 and max(r["count"] for r in parts) < 10_500
