@@ -29,7 +29,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.numeric import finite_or_zero
@@ -124,6 +124,17 @@ def _micros(seconds: float) -> int:
 def prepare_packets(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
                     idle_timeout_s: float | None = None) -> DataFrame:
     """Normalized packets with flow key, chunk, segment, side and in-chunk gaps."""
+    return prepare_and_size(packets, rows_per_chunk, idle_timeout_s)[0]
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions hold so many packets, or as many summaries at most."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / PACKETS_PER_TASK))
+
+
+def prepare_and_size(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+                     idle_timeout_s: float | None = None) -> tuple[DataFrame, int]:
+    """:func:`prepare_packets` with the number of packets, which is 0 when they are not chunked."""
     keyed = key_packets(packets)
     chunk, same_ends_packets, n_packets = chunk_plan(keyed, rows_per_chunk)
     first_known = F.lit(None).cast("long")
@@ -137,8 +148,7 @@ def prepare_packets(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROW
     else:
         chunked = keyed.withColumn("chunk", F.when(F.col("same_ends"), F.lit(0).cast("long")).otherwise(chunk))
     if n_packets:
-        cores = keyed.sparkSession.sparkContext.defaultParallelism
-        chunked = chunked.repartition(max(cores, math.ceil(n_packets / PACKETS_PER_TASK)), *KEY, "chunk")
+        chunked = chunked.repartition(tasks_for(keyed.sparkSession, n_packets), *KEY, "chunk")
     seg = assign_segments(chunked, idle_timeout_s)
     # Exact copies share seq and ts; one row identity orders them the same way in the
     # flow window and the direction window, so each copy gets both of its gaps.
@@ -152,7 +162,7 @@ def prepare_packets(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROW
     df = df.withColumn("_prev_dir", F.lag("ts_us").over(wd))
     return (df.withColumn("flow_gap", _gap(F.col("ts_us"), F.col("_prev")))
               .withColumn("dir_gap", _gap(F.col("ts_us"), F.col("_prev_dir")))
-              .drop("_prev", "_prev_dir", "_copy", "_flow_first"))
+              .drop("_prev", "_prev_dir", "_copy", "_flow_first")), n_packets
 
 
 def _side_aggs(prefix: str, flag: bool) -> list[Column]:
@@ -225,7 +235,16 @@ def _source_is_a(opening: Column) -> Column:
 
 def unit_stats(prepared: DataFrame, idle_timeout_s: float | None = None) -> DataFrame:
     """One row per flow unit with both sides' totals, before orientation."""
-    df = _with_boundaries(merge_segments(chunk_stats(prepared), idle_timeout_s))
+    return merge_units(merge_segments(chunk_stats(prepared), idle_timeout_s))
+
+
+def merge_units(summaries: DataFrame, resumable: bool = False) -> DataFrame:
+    """Merge the chunk summaries of each flow unit into one row.
+
+    A ``resumable`` row also has what it takes to merge it, as the first of its unit, with
+    summaries of later packets.
+    """
+    df = _with_boundaries(summaries)
     aggs = [
         F.min_by("opening", "first_seq").alias("opening"),
         F.min("start_us").alias("start_us"),
@@ -247,6 +266,9 @@ def unit_stats(prepared: DataFrame, idle_timeout_s: float | None = None) -> Data
             F.greatest(F.max(f"{p}_gmax"), F.max(f"{p}_bgap")).alias(f"{p}_gmax"),
             F.sum(f"{p}_m2c").alias(f"{p}_m2"),
         ]
+    if resumable:
+        aggs += [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("chunk"))).alias(c) for c in ("last_ts", "a_last_ts", "b_last_ts")]
+        aggs += [F.min(f"{p}_win_seq").alias(f"{p}_win_seq") for p, _ in SIDES] + [F.min("first_seq").alias("first_seq")]
     return df.groupBy(*UNIT).agg(*aggs)
 
 

@@ -1,224 +1,129 @@
-"""Streaming flow assembly: per-flow state over a packet stream, emitted after idle time.
-
-Packets are keyed by the undirected flow key and handed to
-``applyInPandasWithState``.  The state of a flow is one fixed-size row of
-mergeable partial statistics for its open segment (the same statistics the
-batch plan builds per chunk): counts, sums, minima, first windows, the last
-packet time per direction and the mean and M2 of the gaps.  Within a
-micro-batch a key's packets are sorted by ``seq``; a packet more than the idle
-timeout after every earlier packet of the segment closes it and opens a new one
-(a gap of exactly the timeout stays).  An event-time timeout closes a segment
-once the watermark passes its last packet plus the idle timeout.  Emitted
-segments go through the same orientation and feature projections as batch
-flows, so a finished stream equals :func:`flowlens.operators.flows.split_idle_flows`.
-
-State size grows with the number of concurrently open flows; use the RocksDB
-state store provider for captures with many spoofed sources.
+"""Streaming flow assembly: flows are emitted once each, after they have been idle.
+
+Each trigger reduces its own packets to summaries, by the same steps as the batch plan
+(:mod:`flowlens.operators.flows`), and merges them with those of the flows still open. So
+a flow's state is one row however long it lasts, and a flood within one flow fills many
+tasks. A packet more than the idle timeout after every earlier one of its flow opens a new
+segment (a gap of exactly the timeout stays); a flow also closes once the watermark, the
+latest capture time less the allowed lateness, has passed its last packet by the timeout.
+A finished stream equals :func:`flowlens.operators.flows.split_idle_flows`.
+
+The state is kept below one folder in versions, one for each trigger, and a repeated
+trigger starts from the version before its own: ``open`` has the open flows, ``closed``
+how many segments of a flow each trigger closed, which numbers the later ones, and
+``clock`` the latest capture time and the packets dropped as late.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from flowlens.operators.flows import KEY, FLAG_BITS, _feature_columns, _oriented, key_packets
+from flowlens.operators import flows as assembly
+from flowlens.operators.flows import FLAG_BITS, KEY, SIDES, UNIT
 from flowlens.operators.inbound import tag_inbound
 from flowlens.schemas import FEATURE_COLUMNS
-from flowlens.session import ship_package
 from flowlens.sources.packets import normalize_packets
+from flowlens.sources.store import newest_snapshot, read_snapshot, write_snapshot
 
-SIDE_FIELDS = [("n", "bigint"), ("bytes", "bigint"), ("hdr", "bigint"), ("minlen", "bigint"), ("win", "bigint"),
-               ("win_seq", "bigint"), ("last", "bigint"), ("gn", "bigint"), ("gs", "bigint"), ("gmean", "double"),
-               ("gm2", "double"), ("gmax", "bigint")]
-COMMON_FIELDS = [("segment", "int"), ("first_seq", "bigint"), ("open_sender_a", "boolean"),
-                 ("open_synack", "boolean"), ("open_same", "boolean"), ("start_us", "bigint"), ("end_us", "bigint"),
-                 ("last_ts", "bigint"), ("n", "bigint"), ("fg_n", "bigint"), ("fg_s", "bigint")] + \
-                [(f"{name}_count", "bigint") for name, _ in FLAG_BITS]
-STATE_FIELDS = COMMON_FIELDS + [(f"{p}_{f}", t) for p in ("a", "b") for f, t in SIDE_FIELDS]
-STATE_SCHEMA = ", ".join(f"{n} {t}" for n, t in STATE_FIELDS)
 KEY_SCHEMA = "protocol string, a_ip string, a_port int, b_ip string, b_port int"
-OUTPUT_SCHEMA = KEY_SCHEMA + ", " + STATE_SCHEMA
-STATE_NAMES = [n for n, _ in STATE_FIELDS]
-
-
-def _new_segment(number: int, row) -> dict:
-    s = {n: None for n in STATE_NAMES}
-    s.update(segment=number, first_seq=int(row.seq), open_sender_a=bool(row.sender_is_a),
-             open_synack=bool(row.is_synack), open_same=bool(row.same_ends), start_us=None, end_us=None,
-             last_ts=None, n=0, fg_n=0, fg_s=0)
-    for name, _ in FLAG_BITS:
-        s[f"{name}_count"] = 0
-    for p in ("a", "b"):
-        s.update({f"{p}_n": 0, f"{p}_bytes": 0, f"{p}_hdr": 0, f"{p}_gn": 0, f"{p}_gs": 0, f"{p}_gmean": 0.0,
-                  f"{p}_gm2": 0.0})
-    return s
-
-
-def _merge_gaps(s: dict, p: str, gaps: np.ndarray) -> None:
-    if len(gaps) == 0:
-        return
-    n1, m1, q1 = s[f"{p}_gn"], s[f"{p}_gmean"], s[f"{p}_gm2"]
-    n2, m2 = len(gaps), float(gaps.mean())
-    q2 = float(((gaps - m2) ** 2).sum())
-    n = n1 + n2
-    delta = m2 - m1
-    s[f"{p}_gmean"] = m1 + delta * n2 / n
-    s[f"{p}_gm2"] = q1 + q2 + delta * delta * n1 * n2 / n
-    s[f"{p}_gn"] = n
-    s[f"{p}_gs"] = int(s[f"{p}_gs"] + gaps.sum())
-    top = int(gaps.max())
-    s[f"{p}_gmax"] = top if s[f"{p}_gmax"] is None else max(s[f"{p}_gmax"], top)
-
-
-def _absorb(s: dict, seg: pd.DataFrame) -> None:
-    """Fold a segment's packets (sorted by seq) into its state."""
-    ts = seg["ts_us"].to_numpy(dtype="int64")
-    lengths = seg["length"].to_numpy(dtype="int64")
-    headers = seg["header_length"].to_numpy(dtype="int64")
-    flags = seg["tcp_flags"].fillna(0).to_numpy(dtype="int64")
-    if s["open_same"]:
-        side = ~(seg["is_synack"].to_numpy(dtype=bool) & (seg["seq"].to_numpy() == s["first_seq"]))
-    else:
-        side = seg["sender_is_a"].to_numpy(dtype=bool)
-    prev = np.concatenate([[s["last_ts"]], ts[:-1]]) if s["last_ts"] is not None else ts[:-1]
-    gaps = np.maximum(ts[1:] - ts[:-1], 0) if s["last_ts"] is None else np.maximum(ts - prev, 0)
-    s["fg_n"] += len(gaps)
-    s["fg_s"] += int(gaps.sum())
-    s["n"] += len(ts)
-    s["start_us"] = int(ts.min()) if s["start_us"] is None else min(s["start_us"], int(ts.min()))
-    s["end_us"] = int(ts.max()) if s["end_us"] is None else max(s["end_us"], int(ts.max()))
-    s["last_ts"] = int(ts[-1])
-    for name, bit in FLAG_BITS:
-        s[f"{name}_count"] += int(((flags & bit) != 0).sum())
-    windows = seg["tcp_window"]
-    seqs = seg["seq"].to_numpy()
-    for p, mask in (("a", side), ("b", ~side)):
-        if not mask.any():
-            continue
-        t = ts[mask]
-        s[f"{p}_n"] += int(mask.sum())
-        s[f"{p}_bytes"] += int(lengths[mask].sum())
-        s[f"{p}_hdr"] += int(headers[mask].sum())
-        low = int(lengths[mask].min())
-        s[f"{p}_minlen"] = low if s[f"{p}_minlen"] is None else min(s[f"{p}_minlen"], low)
-        if s[f"{p}_win"] is None:
-            w = windows[mask]
-            present = w.notna().to_numpy()
-            if present.any():
-                s[f"{p}_win"] = int(w[present].iloc[0])
-                s[f"{p}_win_seq"] = int(seqs[mask][present][0])
-        last = s[f"{p}_last"]
-        dgaps = np.maximum(np.diff(t), 0) if last is None else np.maximum(np.diff(np.concatenate([[last], t])), 0)
-        _merge_gaps(s, p, dgaps)
-        s[f"{p}_last"] = int(t[-1])
-
-
-def _output(key: tuple, s: dict) -> tuple:
-    return tuple(key) + tuple(s[n] for n in STATE_NAMES)
-
-
-def _tombstone(s: dict) -> dict:
-    """A closed flow's remainder: only its segment count and end time, to number later segments."""
-    t = {n: None for n in STATE_NAMES}
-    t.update(segment=s["segment"], end_us=s["end_us"], n=0)
-    return t
-
-
-def flow_state_function(idle_timeout_s: float = 120.0, key_retention_s: float | None = None):
-    """The per-key state function for ``applyInPandasWithState``.
-
-    After a segment is emitted on timeout, the key keeps a tombstone (segment
-    count and end time), so a later segment of the same endpoints continues the
-    numbering. ``key_retention_s`` drops tombstones after so much event time, for
-    streams whose numbering may start again; by default they stay.
+SIDE_FIELDS = {"n": "bigint", "bytes": "bigint", "hdr": "bigint", "minlen": "int", "last_ts": "bigint", "win": "int", "win_seq": "bigint",
+               "gn": "bigint", "gs": "bigint", "gmax": "bigint", "gm2": "double"}
+TOTALS = ["last_ts", "start_us", "end_us", "n", "fg_n", "fg_s", *[f"{name}_count" for name, _ in FLAG_BITS]]
+OPEN_SCHEMA = ", ".join([KEY_SCHEMA, "first_seq bigint", "opening struct<sender_is_a: boolean, is_synack: boolean, same_ends: boolean>",
+                         *[f"{c} bigint" for c in TOTALS], *[f"{p}_{f} {t}" for p, _ in SIDES for f, t in SIDE_FIELDS.items()]])
+CLOSED_SCHEMA = f"{KEY_SCHEMA}, segments bigint, end_us bigint"
+CLOCK_SCHEMA = "latest_us bigint, late_packets bigint"
+STREAM_FLOW_COLUMNS = ["flow_id", "segment", "start_ts", "end_ts", "packet_count", *FEATURE_COLUMNS]
+
+
+def _resume_same_ends(summaries: DataFrame) -> DataFrame:
+    """Correct the sides of flows whose two ends are the same, where a summary goes on with an open segment.
+
+    Only the SYN+ACK that opens a segment counts as sent by side b. A summary that starts
+    with one, but isn't the first of its segment, is cut in two: that packet, now side a's,
+    and the rest.
     """
-    timeout_us = int(round(idle_timeout_s * 1_000_000))
-    retention_us = None if key_retention_s is None else int(round(key_retention_s * 1_000_000))
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        cols = KEY + STATE_NAMES
-        if state.hasTimedOut:
-            if state.exists:
-                s = dict(zip(STATE_NAMES, state.get))
-                if s["n"]:
-                    t = _tombstone(s)
-                    state.update(tuple(t[n] for n in STATE_NAMES))
-                    if retention_us is not None:
-                        expiry = int(math.ceil((s["end_us"] + retention_us) / 1000.0))
-                        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-                    yield pd.DataFrame([_output(key, s)], columns=cols)
-                else:
-                    state.remove()
-            return
-        rows = pd.concat([b for b in batches if len(b)], ignore_index=True).sort_values(["seq", "ts_us"], kind="stable")
-        s = dict(zip(STATE_NAMES, state.get)) if state.exists else None
-        last_segment = 0
-        if s is not None and not s["n"]:
-            last_segment, s = s["segment"], None
-        ts = rows["ts_us"].to_numpy(dtype="int64")
-        running = np.maximum.accumulate(ts)
-        before = np.concatenate([[-1 << 62], running[:-1]])
-        if s is not None:
-            before = np.maximum(before, s["end_us"])
-        new = ts > before + timeout_us
-        if s is None:
-            new[0] = True
-        starts = np.flatnonzero(new)
-        done = []
-        bounds = list(starts) + [len(rows)]
-        if s is not None and (len(starts) == 0 or starts[0] != 0):
-            _absorb(s, rows.iloc[0:bounds[0]])
-        for i, start in enumerate(starts):
-            if s is not None:
-                done.append(_output(key, s))
-            number = last_segment + 1 if s is None else s["segment"] + 1
-            s = _new_segment(number, rows.iloc[start])
-            _absorb(s, rows.iloc[start:bounds[i + 1]])
-        state.update(tuple(s[n] for n in STATE_NAMES))
-        idle_end = int(math.ceil((s["end_us"] + timeout_us) / 1000.0))
-        state.setTimeoutTimestamp(max(idle_end, state.getCurrentWatermarkMs() + 1))
-        if done:
-            yield pd.DataFrame(done, columns=cols)
-
-    return step
-
-
-def flow_segments(packets_stream: DataFrame, idle_timeout_s: float = 120.0,
-                  lateness: str = "30 minutes") -> DataFrame:
-    """Closed flow segments with both sides' partial statistics, as a streaming DataFrame."""
-    ship_package(packets_stream.sparkSession)
-    keyed = key_packets(normalize_packets(packets_stream)).withWatermark("ts", lateness)
-    cols = KEY + ["ts", "seq", "ts_us", "length", "header_length", "tcp_flags", "tcp_window", "sender_is_a",
-                  "is_synack", "same_ends"]
-    return keyed.select(*cols).groupBy(*KEY).applyInPandasWithState(
-        flow_state_function(idle_timeout_s), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def stream_flows(packets_stream: DataFrame, subnets: DataFrame, idle_timeout_s: float = 120.0,
-                 lateness: str = "30 minutes") -> DataFrame:
-    """Flows with their 20 features, emitted once each after they close."""
-    units = flow_segments(packets_stream, idle_timeout_s, lateness)
-    units = units.withColumn("opening", F.struct(F.col("open_sender_a").alias("sender_is_a"),
-                                                 F.col("open_synack").alias("is_synack"),
-                                                 F.col("open_same").alias("same_ends")))
-    for p in ("a", "b"):
-        units = units.withColumn(f"{p}_m2", F.col(f"{p}_gm2")).withColumn(f"{p}_win", F.col(f"{p}_win").cast("int")) \
-            .withColumn(f"{p}_gs", F.when(F.col(f"{p}_gn") > 0, F.col(f"{p}_gs"))) \
-            .withColumn(f"{p}_gmax", F.when(F.col(f"{p}_gn") > 0, F.col(f"{p}_gmax")))
-    flows = tag_inbound(_oriented(units), subnets, "dst_ip")
+    resumed = F.col("opening.same_ends") & F.col("opening.is_synack") & (F.col("chunk") > F.col("_first"))
+    parts = summaries.withColumn("_first", F.min("chunk").over(Window.partitionBy(*UNIT))).withColumn(
+        "_part", F.explode(F.when(resumed, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(0)))))
+    is_rest, is_whole = F.col("_part") == 2, F.col("_part") == 0
+    columns = {c: F.when(~is_rest, F.col(c)) for c in ["first_ts", *TOTALS]}
+    for f in [*SIDE_FIELDS, "first_ts"]:
+        none = F.lit(0 if f in ("n", "gn", "gm2") else None)
+        columns[f"a_{f}"] = F.when(F.col("_part") == 1, F.col(f"b_{f}")).otherwise(F.col(f"a_{f}"))
+        columns[f"b_{f}"] = F.when(is_whole, F.col(f"b_{f}")).otherwise(none)
+    return parts.withColumns(columns | {"chunk": F.struct("chunk", "_part")}).drop("_part", "_first")
+
+
+def _merged(packets: DataFrame, opened: DataFrame, idle_timeout_s: float) -> DataFrame:
+    """One row per segment of the flows that are open or have new packets, numbered from 1 within each flow."""
+    prepared, n_packets = assembly.prepare_and_size(packets, idle_timeout_s=idle_timeout_s)
+    before = opened.withColumns({"chunk": F.lit(-1).cast("long"), "segment": F.lit(0)})
+    summaries = before.unionByName(assembly.chunk_stats(prepared), allowMissingColumns=True)
+    by_flow = summaries.repartition(assembly.tasks_for(packets.sparkSession, n_packets + opened.count()), *KEY)
+    return assembly.merge_units(_resume_same_ends(assembly.merge_segments(by_flow, idle_timeout_s)), resumable=True)
+
+
+def _numbered(closing: DataFrame, state: str, batch_id: int, since_us: int | None) -> DataFrame:
+    """Go on with the segment numbers of earlier triggers; flows that closed before ``since_us`` start again."""
+    spark = closing.sparkSession
+    if newest_snapshot(spark, f"{state}/closed", batch_id - 1) is None:
+        return closing
+    closed = spark.read.schema(f"{CLOSED_SCHEMA}, batch_id bigint").parquet(f"{state}/closed").where(F.col("batch_id") < batch_id)
+    if since_us is not None:
+        closed = closed.where(F.col("end_us") >= since_us)
+    earlier = closed.groupBy(*KEY).agg(F.sum("segments").alias("_earlier"))
+    return closing.join(earlier, KEY, "left").withColumn("segment", (F.col("segment") + F.coalesce("_earlier", F.lit(0))).cast("int")).drop("_earlier")
+
+
+def flow_features(units: DataFrame, subnets: DataFrame) -> DataFrame:
+    """Closed segments as flows with endpoints and their 20 features."""
+    flows = tag_inbound(assembly._oriented(units), subnets, "dst_ip")
     return flows.select(
         "flow_id", "segment", F.timestamp_micros(F.col("start_us")).alias("start_ts"),
         F.timestamp_micros(F.col("end_us")).alias("end_ts"), F.col("n").cast("long").alias("packet_count"),
         (F.col("end_us") - F.col("start_us")).alias("duration_us"),
         "src_ip", "dst_ip", "src_port", "dst_port", "protocol",
-        *_feature_columns(flows))
+        *assembly._feature_columns(flows))
 
 
-STREAM_FLOW_COLUMNS = ["flow_id", "segment", "start_ts", "end_ts", "packet_count", *FEATURE_COLUMNS]
+def flow_follower(state: str, subnets: DataFrame, emit: Callable[[DataFrame, int], None], idle_timeout_s: float = 120.0,
+                  lateness_s: float = 1800.0, key_retention_s: float | None = None):
+    """foreachBatch handler for packets; gives ``emit`` the flows that each trigger closes, with the trigger's number.
+
+    ``emit`` must write a repeated trigger's flows to the same place. Segments of the same
+    endpoints are numbered on for good, or for ``key_retention_s`` seconds after one closed.
+    """
+    timeout_us, lateness_us = int(round(idle_timeout_s * 1_000_000)), int(round(lateness_s * 1_000_000))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, packets = batch.sparkSession, normalize_packets(batch)
+        clock = read_snapshot(spark, f"{state}/clock", CLOCK_SCHEMA, batch_id - 1).first()
+        captured, late_packets = F.unix_micros("ts"), clock.late_packets if clock else 0
+        is_late = captured < clock.latest_us - lateness_us if clock and clock.latest_us is not None else F.lit(False)
+        newest, late = packets.agg(F.max(captured), F.count_if(is_late)).first()
+        latest_us = max((t for t in (newest, clock and clock.latest_us) if t is not None), default=None)
+        if latest_us is not None:
+            opened = read_snapshot(spark, f"{state}/open", OPEN_SCHEMA, batch_id - 1)
+            watermark_us = latest_us - lateness_us
+            units = _merged(packets.where(~is_late), opened, idle_timeout_s)
+            is_last = F.col("segment") == F.max("segment").over(Window.partitionBy(*KEY))
+            units = units.withColumn("_open", is_last & (F.col("end_us") + timeout_us >= watermark_us)).persist()
+            closing = units.where(~F.col("_open")).drop("_open")
+            since_us = None if key_retention_s is None else watermark_us - int(round(key_retention_s * 1_000_000))
+            emit(flow_features(_numbered(closing, state, batch_id, since_us), subnets), batch_id)
+            write_snapshot(closing.groupBy(*KEY).agg(F.count(F.lit(1)).alias("segments"), F.max("end_us").alias("end_us")), f"{state}/closed", batch_id)
+            still_open = units.where("_open").withColumnsRenamed({f"{p}_m2": f"{p}_gm2" for p, _ in SIDES})
+            write_snapshot(still_open.select(*opened.columns), f"{state}/open", batch_id)
+            units.unpersist()
+        write_snapshot(spark.createDataFrame([(latest_us, late_packets + late)], CLOCK_SCHEMA).coalesce(1), f"{state}/clock", batch_id)
+    return handle
+
+
+def late_packets(spark: SparkSession, state: str) -> int:
+    """Packets dropped so far because they came later than the allowed lateness."""
+    clock = read_snapshot(spark, f"{state}/clock", CLOCK_SCHEMA).first()
+    return clock.late_packets if clock else 0
