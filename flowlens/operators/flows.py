@@ -38,8 +38,9 @@ from flowlens.schemas import ACK, FEATURE_COLUMNS, FIN, PSH, RST, SYN, URG
 
 KEY = ["protocol", "a_ip", "a_port", "b_ip", "b_port"]
 UNIT = KEY + ["segment"]
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
 PACKETS_PER_TASK = 250_000
+# So a flow's share of a chunk never exceeds what one task is meant to sort.
+DEFAULT_ROWS_PER_CHUNK = PACKETS_PER_TASK
 SIDES = (("a", True), ("b", False))
 FLAG_BITS = (("fin", FIN), ("syn", SYN), ("rst", RST), ("psh", PSH), ("ack", ACK), ("urg", URG))
 
@@ -233,9 +234,15 @@ def _source_is_a(opening: Column) -> Column:
              .otherwise(opening["sender_is_a"]))
 
 
-def unit_stats(prepared: DataFrame, idle_timeout_s: float | None = None) -> DataFrame:
-    """One row per flow unit with both sides' totals, before orientation."""
-    return merge_units(merge_segments(chunk_stats(prepared), idle_timeout_s))
+def unit_stats(prepared: DataFrame, idle_timeout_s: float | None = None, n_packets: int = 0) -> DataFrame:
+    """One row per flow unit with both sides' totals, before orientation.
+
+    The summaries are dealt out for ``n_packets``, as there may be one for each packet.
+    """
+    summaries = chunk_stats(prepared)
+    if n_packets:
+        summaries = summaries.repartition(tasks_for(prepared.sparkSession, n_packets), *KEY)
+    return merge_units(merge_segments(summaries, idle_timeout_s))
 
 
 def merge_units(summaries: DataFrame, resumable: bool = False) -> DataFrame:
@@ -300,7 +307,8 @@ def _oriented(units: DataFrame) -> DataFrame:
 def oriented_flows(packets: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
                    idle_timeout_s: float | None = None) -> DataFrame:
     """Internal per-flow table with forward/backward totals, one row per flow unit."""
-    return _oriented(unit_stats(prepare_packets(packets, rows_per_chunk, idle_timeout_s), idle_timeout_s))
+    prepared, n_packets = prepare_and_size(packets, rows_per_chunk, idle_timeout_s)
+    return _oriented(unit_stats(prepared, idle_timeout_s, n_packets))
 
 
 def _ratio(num: Column, den: Column) -> Column:

@@ -204,3 +204,19 @@ def test_more_packets_fill_more_tasks(spark, monkeypatch):
     packets = normalize_packets(read_packets(spark, data_dir("sf0.001")))
     monkeypatch.setattr(ops, "PACKETS_PER_TASK", 50)
     assert ops.prepare_packets(packets).rdd.getNumPartitions() == -(-packets.count() // 50)
+
+
+def test_no_flow_brings_more_packets_to_a_task_than_it_should_sort(spark):
+    n = 2 * ops.PACKETS_PER_TASK + 1
+    flood = {"seq": F.col("id"), "ts": F.timestamp_millis("id"), "src_ip": F.lit("192.0.2.1"), "dst_ip": F.lit("10.0.0.1"), "src_port": F.lit(53), "dst_port": F.lit(9)}
+    packets = normalize_packets(spark.range(n).select(*[flood.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PACKET_SCHEMA]))
+    chunks = [r["count"] for r in ops.prepare_packets(packets).groupBy("chunk").count().collect()]
+    assert sum(chunks) == n and max(chunks) <= ops.PACKETS_PER_TASK
+
+
+def test_more_packets_deal_summaries_to_more_tasks(spark, monkeypatch):
+    packets, subnets = _load(spark, "sf0.001")
+    monkeypatch.setattr(ops, "PACKETS_PER_TASK", 50)
+    tasks = -(-normalize_packets(packets).count() // 50)
+    plan = ops.flow_features(normalize_packets(packets), subnets)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
