@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.functions.stats import deal_out
-from flowlens.operators import models
+from flowlens.operators import models, selection
 from flowlens.plans import dataset, training
 from tests.conftest import data_dir
 
@@ -74,3 +74,20 @@ def test_rows_are_dealt_out_evenly(spark):
     uneven = spark.range(40_000).repartitionByRange(3, F.when(F.col("id") < 39_000, 0).otherwise(F.col("id")))
     parts = deal_out(uneven).groupBy(F.spark_partition_id()).count().collect()
     assert len(parts) == 4 and max(r["count"] for r in parts) < 10_500
+
+
+def test_selection_report_finds_medians_once(spark, root, monkeypatch):
+    table, found, find = spark.read.parquet(f"{root}/training_flows.parquet"), [], selection.exact_medians
+    monkeypatch.setattr(selection, "exact_medians", lambda df, columns: found.append(columns) or find(df, columns))
+    _, pairs = training.selection_report(table)
+    assert len(found) == 1
+    names = [{(r.feature_a, r.feature_b) for r in p.collect()} for p in (pairs, selection.correlated_pairs(table))]
+    assert names[0] == names[1] != set()
+
+
+def test_constant_features_match_the_counted_ones(spark):
+    nan, inf = float("nan"), float("inf")
+    table = spark.createDataFrame([(0.0, nan, inf, None, 1.0, nan), (-0.0, 2.0, 1.0, None, 2.0, nan), (None, 2.0, inf, None, nan, None)],
+                                  "zero double, two double, infinite double, empty double, varied double, unknown double")
+    counted = selection.constant_columns(table, table.columns).where("constant").collect()
+    assert selection.constant_features(table, table.columns) == {r.column_name for r in counted} == {"zero", "two", "empty", "unknown"}
